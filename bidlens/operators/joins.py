@@ -1,0 +1,20 @@
+"""Joins against side tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default row bound for broadcasting a side table (dictionary, stop words, area cache).
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``side`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows of the (small) side.  Past
+    the bound the join stays a shuffle join, where adaptive execution can
+    still split skewed keys.
+    """
+    seen = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if seen <= max_rows else side
