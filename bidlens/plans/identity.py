@@ -19,6 +19,7 @@ from bidlens.operators.tags import ALL_FAMILIES, tag_occurrences
 from bidlens.plans.inputs import bid_log, dictionary, stop_word_table, store_path, table
 from bidlens.plans.profiling import DEFAULT_PROFILE_DAY, code_occurrences, store_profiles
 from bidlens.workspace import materialize
+from bidlens.plans import sql_text as _s
 
 
 def identity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +88,21 @@ def unified_profiles_preview(spark: SparkSession, data_dir: str, n: int = 20) ->
     merged = unified_profiles(code_occurrences(spark, data_dir, with_areas=True),
                               device_id_components(spark, data_dir))
     return preview(merged, n)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+
+IDENTITY_EDGES_SQL = f"""
+SELECT DISTINCT keys[1] AS src, unnest(keys) AS dst
+FROM (SELECT {_s.ALL_KEYS} AS keys FROM bid_log) WHERE len(keys) > 0
+"""
+
+HUB_KEYS_SQL = f"""
+WITH e AS ({IDENTITY_EDGES_SQL}),
+u AS (SELECT DISTINCT greatest(src, dst) AS a, least(src, dst) AS b FROM e WHERE src <> dst),
+deg AS (SELECT k AS user_key, CAST(count(*) AS BIGINT) AS degree
+        FROM (SELECT a AS k FROM u UNION ALL SELECT b FROM u) GROUP BY 1 HAVING count(*) >= 50),
+carried AS (SELECT k AS user_key, CAST(count(*) AS BIGINT) AS rows
+            FROM (SELECT unnest({_s.ALL_KEYS}) AS k FROM bid_log) GROUP BY 1)
+SELECT deg.user_key, degree, rows FROM deg JOIN carried USING (user_key)
+"""

@@ -9,6 +9,7 @@ from bidlens.plans.profiling import publish_dictionary
 from bidlens.sinks.files import replace_table
 from bidlens.sources.ingest import parse_log_lines, rejected_lines
 from bidlens.workspace import materialize
+from bidlens.plans import sql_text as _s
 
 
 def ingest_bid_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +41,15 @@ def app_dictionary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_word_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stop words exactly as stored."""
     return stop_word_table(spark, data_dir)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+
+LINE_REJECTS_SQL = """
+SELECT line_id, CAST(len(string_split(line, ',')) AS INTEGER) AS field_count
+FROM bid_log_lines WHERE len(string_split(line, ',')) < 85
+"""
+
+APP_DICTIONARY_SQL = _s.dictionary_sql()
+
+STOP_WORD_SET_SQL = _s.STOP_WORDS

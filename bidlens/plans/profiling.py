@@ -19,6 +19,7 @@ from bidlens.plans.inputs import bid_log, dictionary, stop_word_table, store_pat
 from bidlens.sinks.files import write_text
 from bidlens.sinks.store import read_profile_store, upsert_profile_days, upsert_snapshot
 from bidlens.workspace import materialize
+from bidlens.plans import sql_text as _s
 
 DICTIONARY_SCHEMA = T.StructType([T.StructField("appid", T.StringType()), T.StructField("appname", T.StringType())])
 
@@ -142,3 +143,43 @@ def profile_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_tags_per_user(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The five heaviest code-vocabulary tags of each user."""
     return top_tags(profiles_from_published_dictionary(spark, data_dir), n)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+
+CODE_PROFILES_SQL = _s.profiles(_s.CODE_FAMILIES, "codes")
+CODE_PROFILES_GEO_SQL = _s.profiles(_s.CODE_FAMILIES + ["business_area"], "codes")
+LABEL_PROFILES_SQL = _s.profiles(_s.CODE_FAMILIES, "labels")
+
+PACKED_PROFILES_SQL = f"""
+SELECT user_key, string_agg(tag || ',' || CAST(weight AS VARCHAR), ',' ORDER BY tag) AS tags,
+       CAST(count(*) AS INTEGER) AS tag_count
+FROM ({CODE_PROFILES_SQL}) GROUP BY user_key
+"""
+
+TOP_TAGS_SQL = f"""
+SELECT user_key, CAST(rank AS INTEGER) AS rank, tag, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_key ORDER BY weight DESC, tag) AS rank
+  FROM ({CODE_PROFILES_SQL})) WHERE rank <= 5
+"""
+
+HISTORY_UNPACK_SQL = """
+WITH f AS (SELECT row_key, day, string_split(tags, ',') AS f FROM profile_history),
+p AS (SELECT row_key, day, unnest(list_transform(range(1, len(f) // 2 + 1), lambda i: {'tag': f[2 * i - 1], 'w': f[2 * i]})) AS p FROM f)
+SELECT row_key, day, p.tag AS tag, CAST(sum(CAST(p.w AS BIGINT)) AS BIGINT) AS weight
+FROM p WHERE regexp_full_match(p.w, '-?[0-9]+') AND TRY_CAST(p.w AS BIGINT) IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+HISTORY_ROLLUP_SQL = f"""
+SELECT row_key, tag, CAST(sum(weight) AS BIGINT) AS weight, CAST(count(DISTINCT day) AS INTEGER) AS days
+FROM ({HISTORY_UNPACK_SQL}) GROUP BY 1, 2
+"""
+
+DAY_UPSERT_SQL = f"""
+WITH new AS (SELECT user_key AS row_key, '{DEFAULT_HISTORY_DAY}' AS day, tags FROM ({PACKED_PROFILES_SQL}))
+SELECT row_key, day, tags FROM new
+UNION ALL
+SELECT DISTINCT h.row_key, h.day, h.tags FROM profile_history h
+WHERE NOT EXISTS (SELECT 1 FROM new WHERE new.row_key = h.row_key AND new.day = h.day)
+"""

@@ -20,6 +20,7 @@ from bidlens.plans.inputs import bid_log, dictionary, store_path
 from bidlens.sinks.files import append_table, write_partitioned, write_text
 from bidlens.sinks.jdbc import append_jdbc_batched
 from bidlens.workspace import materialize
+from bidlens.plans import sql_text as _s
 
 # Session setting naming a JDBC URL for report tables written through JDBC.
 JDBC_URL_SETTING = "bidlens.jdbc.url"
@@ -230,3 +231,100 @@ def run_log_sql(spark: SparkSession, log: DataFrame, statement: str, view: str =
 
 def ad_hoc_log_sql(spark: SparkSession, data_dir: str, statement: str = EXAMPLE_LOG_SQL) -> DataFrame:
     return run_log_sql(spark, bid_log(spark, data_dir), statement)
+
+
+# ---- reference SQL (DuckDB) stating what the report jobs return ---------------------------
+
+REGION_FUNNEL_SQL = f"""
+SELECT {_s.or_empty('provincename')} AS provincename, {_s.or_empty('cityname')} AS cityname,
+       {_s.measures()}
+FROM bid_log GROUP BY 1, 2
+"""
+
+REGION_FUNNEL_STRICT_SQL = f"""
+SELECT {_s.or_empty('provincename')} AS provincename, {_s.or_empty('cityname')} AS cityname,
+       {_s.measures('strict')}
+FROM bid_log GROUP BY 1, 2
+"""
+
+MEDIA_FUNNEL_SQL = f"""
+WITH d AS ({_s.dictionary_sql()})
+SELECT CASE WHEN coalesce(l.appname, '') <> '' THEN l.appname
+            WHEN d.appid IS NOT NULL THEN coalesce(d.appname, '')
+            ELSE '未知设备' END AS appname,
+       {_s.measures()}
+FROM bid_log l LEFT JOIN d ON coalesce(l.appid, '') = d.appid GROUP BY 1
+"""
+
+APP_FUNNEL_STRICT_SQL = f"""
+WITH d AS ({_s.dictionary_sql()})
+SELECT CASE WHEN {_s.not_blank('l.appname')} THEN l.appname
+            WHEN d.appid IS NOT NULL THEN coalesce(d.appname, '')
+            ELSE 'unknow' END AS appname,
+       {_s.measures('strict')}
+FROM bid_log l LEFT JOIN d ON coalesce(l.appid, '') = d.appid GROUP BY 1
+"""
+
+CARRIER_FUNNEL_SQL = f"SELECT {_s.or_empty('ispname')} AS ispname, {_s.measures()} FROM bid_log GROUP BY 1"
+
+NETWORK_FUNNEL_SQL = (
+    f"SELECT {_s.or_empty('networkmannername')} AS networkmannername, {_s.measures()} FROM bid_log GROUP BY 1"
+)
+
+DEVICE_CLASS_SQL = "CASE devicetype WHEN 1 THEN '手机' WHEN 2 THEN '平板' ELSE '其他' END"
+OS_NAME_SQL = "CASE client WHEN 1 THEN 'android' WHEN 2 THEN 'ios' WHEN 3 THEN 'wp' ELSE '未知' END"
+
+DEVICE_FUNNEL_SQL = f"SELECT {DEVICE_CLASS_SQL} AS device_class, {_s.measures()} FROM bid_log GROUP BY 1"
+
+OS_FUNNEL_SQL = f"SELECT {OS_NAME_SQL} AS os, {_s.measures()} FROM bid_log GROUP BY 1"
+
+REGION_COUNTS_SQL = f"""
+SELECT {_s.or_empty('provincename')} AS provincename, {_s.or_empty('cityname')} AS cityname,
+       CAST(count(*) AS BIGINT) AS ct
+FROM bid_log GROUP BY 1, 2
+"""
+
+OVERALL_TOTALS_SQL = f"SELECT {_s.measures()} FROM bid_log"
+
+RATES_BY_APP_SQL = f"""
+SELECT *, CASE WHEN impressions = 0 THEN NULL ELSE clicks / impressions END AS ctr,
+          CASE WHEN bids = 0 THEN NULL ELSE wins / bids END AS win_rate
+FROM (SELECT {_s.or_empty('appid')} AS appid, {_s.measures()} FROM bid_log GROUP BY 1)
+"""
+
+MULTI_DIMENSION_SQL = f"""
+WITH d AS ({_s.dictionary_sql()}),
+l AS (
+  SELECT b.*, CASE WHEN coalesce(b.appname, '') <> '' THEN b.appname
+                   WHEN d.appid IS NOT NULL THEN coalesce(d.appname, '')
+                   ELSE '未知设备' END AS app_value
+  FROM bid_log b LEFT JOIN d ON coalesce(b.appid, '') = d.appid),
+x AS (
+  SELECT 'province' AS dimension, {_s.or_empty('provincename')} AS value, * FROM l
+  UNION ALL SELECT 'app', app_value, * FROM l
+  UNION ALL SELECT 'carrier', {_s.or_empty('ispname')}, * FROM l
+  UNION ALL SELECT 'network', {_s.or_empty('networkmannername')}, * FROM l
+  UNION ALL SELECT 'device', {DEVICE_CLASS_SQL}, * FROM l
+  UNION ALL SELECT 'os', {OS_NAME_SQL}, * FROM l)
+SELECT dimension, value, {_s.measures()} FROM x GROUP BY 1, 2
+"""
+
+HOURLY_FUNNEL_SQL = f"""
+SELECT date_trunc('hour', {_s.request_time('requestdate')}) AS hour,
+       {_s.or_empty('provincename')} AS provincename, {_s.measures()}
+FROM bid_log GROUP BY 1, 2
+"""
+
+DAILY_FUNNEL_SQL = f"""
+SELECT CAST({_s.request_time('requestdate')} AS DATE) AS day,
+       {_s.or_empty('appid')} AS appid, {_s.measures()}
+FROM bid_log GROUP BY 1, 2
+"""
+
+PRIMARY_KEY_ACTIVITY_SQL = f"""
+SELECT user_key, CAST(count(*) AS BIGINT) AS rows, min(t) AS first_request, max(t) AS last_request
+FROM (SELECT {_s.PRIMARY_KEY} AS user_key, {_s.request_time('requestdate')} AS t FROM bid_log)
+WHERE user_key IS NOT NULL GROUP BY 1
+"""
+
+COORDINATES_SQL = f"SELECT {_s.or_empty('long')} AS long, {_s.or_empty('lat')} AS lat FROM bid_log"
