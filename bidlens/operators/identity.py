@@ -54,11 +54,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
     least_near = both.groupBy("u").agg(F.min("v").alias("m"))
     larger = both.where(F.col("v") > F.col("u"))
-    return (
-        larger.join(least_near, "u")
-        .select(F.col("v").alias("a"), F.least(F.col("u"), F.col("m")).alias("b"))
-        .distinct()
-    )
+    # Duplicates are harmless here: the small-star step that follows removes them.
+    return larger.join(least_near, "u").select(F.col("v").alias("a"), F.least(F.col("u"), F.col("m")).alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
