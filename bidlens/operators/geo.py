@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.geo import NARROW_BOX, decimal_value, inside_box, with_geohash
 from bidlens.functions.ids import primary_user_key
 from bidlens.sources.geocode import business_areas, parse_replies
+from bidlens.workspace import spread
 
 CELL_PRECISION = 8
 
@@ -22,7 +23,7 @@ CELL_PRECISION = 8
 def place_rows(log: DataFrame, box=NARROW_BOX, precision: int = CELL_PRECISION) -> DataFrame:
     """Placed rows only, with ``geohash`` added."""
     long_v, lat_v = decimal_value(F.col("long")), decimal_value(F.col("lat"))
-    return with_geohash(log.where(inside_box(long_v, lat_v, box)), lat_v, long_v, "geohash", precision)
+    return with_geohash(spread(log.where(inside_box(long_v, lat_v, box))), lat_v, long_v, "geohash", precision)
 
 
 def cell_traffic(log: DataFrame, box=NARROW_BOX) -> DataFrame:

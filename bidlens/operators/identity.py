@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.functions.ids import all_user_keys, any_id_present
-from bidlens.workspace import materialize
+from bidlens.workspace import materialize, spread
 
 DEFAULT_MAX_ROUNDS = 64
 
 
 def row_keys(log: DataFrame) -> DataFrame:
     """``keys``: all non-blank device keys of each keyed row, primary key first."""
-    return log.where(any_id_present()).select(all_user_keys().alias("keys")).where(F.size("keys") > 0)
+    return spread(log.where(any_id_present())).select(all_user_keys().alias("keys")).where(F.size("keys") > 0)
 
 
 def identity_links(log: DataFrame) -> DataFrame:

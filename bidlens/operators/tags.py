@@ -28,6 +28,7 @@ from bidlens.functions.ids import any_id_present, primary_user_key
 from bidlens.functions.text import not_blank, not_empty, or_empty, split_drop_trailing
 from bidlens.operators.apps import DICT_HIT, DICT_NAME, attach_dictionary
 from bidlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from bidlens.workspace import spread
 
 TAG_TYPE = "struct<tag:string,weight:bigint>"
 _CANDIDATE_TYPE = "struct<tag:string,weight:bigint,word:string>"
@@ -290,10 +291,12 @@ def tag_occurrences(
 
     Repeated log rows count each time; rows without a key are dropped.
     """
-    rows = keyed_rows(log)
+    rows = spread(keyed_rows(log))
     with_tags = row_tag_candidates(rows, families, vocabulary, dictionary, area_cache, area_box, rules)
-    exploded = with_tags.select(
-        "user_key", *keep_columns, F.inline(F.col("_tags"))
+    # inline_outer keeps rows without tags as one NULL entry (dropped below); plain inline would
+    # make the optimizer add a non-empty-array filter that evaluates the tag arrays twice.
+    exploded = with_tags.select("user_key", *keep_columns, F.inline_outer(F.col("_tags"))).where(
+        F.col("tag").isNotNull()
     )
     if "keyword" in families:
         exploded = drop_stop_words(exploded, stop_words)
@@ -315,7 +318,7 @@ def row_tag_lists(
     Rows left without tags keep an empty list.  Only the keyword family needs
     the stop-word join; for it the occurrences are regrouped by a row id.
     """
-    rows = keyed_rows(log).withColumn("_row", F.monotonically_increasing_id())
+    rows = spread(keyed_rows(log)).withColumn("_row", F.monotonically_increasing_id())
     with_tags = row_tag_candidates(rows, families, vocabulary, dictionary, area_cache, area_box, rules)
     if "keyword" not in families:
         return with_tags.select(

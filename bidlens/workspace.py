@@ -60,3 +60,19 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Fan a narrow input out over the cluster before heavy per-row work.
+
+    When ``df`` has fewer partitions than the session's default parallelism
+    (a small file stored as one row group), it is round-robin repartitioned
+    to that parallelism; otherwise it is returned unchanged, so large inputs
+    keep their scan partitioning and pay no shuffle.  Streams pass unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
