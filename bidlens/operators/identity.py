@@ -69,8 +69,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _same_edges(new: DataFrame, old: DataFrame) -> bool:
-    if new.count() != old.count():
+def _same_edges(new: DataFrame, new_count: int, old: DataFrame, old_count: int) -> bool:
+    """Exact set equality of two distinct edge sets: equal sizes and no edge of one missing from the other."""
+    if new_count != old_count:
         return False
     return new.join(old, ["a", "b"], "left_anti").limit(1).count() == 0
 
@@ -89,12 +90,14 @@ def connected_components(
     ``max_rounds`` rounds.
     """
     edges = materialize(spark, _undirected(links), "cc-edges")
+    edge_count = edges.count()
     for _ in range(max_rounds):
         step = materialize(spark, _small_star(_large_star(edges)), "cc-round")
-        if _same_edges(step, edges):
-            edges = step
+        step_count = step.count()
+        converged = _same_edges(step, step_count, edges, edge_count)
+        edges, edge_count = step, step_count
+        if converged:
             break
-        edges = step
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every component is a star around its least key.

@@ -90,7 +90,7 @@ def unified_profiles_preview(spark: SparkSession, data_dir: str, n: int = 20) ->
     return preview(merged, n)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# ---- expected-result SQL (DuckDB) ---------------------------------------------------------------
 
 IDENTITY_EDGES_SQL = f"""
 SELECT DISTINCT keys[1] AS src, unnest(keys) AS dst

@@ -43,7 +43,7 @@ def stop_word_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return stop_word_table(spark, data_dir)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# ---- expected-result SQL (DuckDB) ---------------------------------------------------------------
 
 LINE_REJECTS_SQL = """
 SELECT line_id, CAST(len(string_split(line, ',')) AS INTEGER) AS field_count

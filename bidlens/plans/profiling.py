@@ -145,7 +145,7 @@ def top_tags_per_user(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
     return top_tags(profiles_from_published_dictionary(spark, data_dir), n)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# ---- expected-result SQL (DuckDB) ---------------------------------------------------------------
 
 CODE_PROFILES_SQL = _s.profiles(_s.CODE_FAMILIES, "codes")
 CODE_PROFILES_GEO_SQL = _s.profiles(_s.CODE_FAMILIES + ["business_area"], "codes")

@@ -233,7 +233,7 @@ def ad_hoc_log_sql(spark: SparkSession, data_dir: str, statement: str = EXAMPLE_
     return run_log_sql(spark, bid_log(spark, data_dir), statement)
 
 
-# ---- reference SQL (DuckDB) stating what the report jobs return ---------------------------
+# ---- expected-result SQL (DuckDB) stating what the report jobs return ---------------------------
 
 REGION_FUNNEL_SQL = f"""
 SELECT {_s.or_empty('provincename')} AS provincename, {_s.or_empty('cityname')} AS cityname,

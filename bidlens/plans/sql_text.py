@@ -1,6 +1,6 @@
-"""Building blocks for the reference SQL texts (DuckDB dialect) that state what jobs return.
+"""Building blocks for the expected-result SQL texts (DuckDB dialect) that state what jobs return.
 
-The reference texts live next to each job as ``*_SQL`` constants; tests run
+The SQL texts live next to each job as ``*_SQL`` constants; tests run
 them with DuckDB over the same input tables and compare the results.
 """
 
