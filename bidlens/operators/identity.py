@@ -9,7 +9,11 @@ contraction (Kiveris et al., "Connected Components in MapReduce and Beyond",
 SoCC 2014): O(log n) rounds of group-by-min and join, instead of one round per
 hop of plain label propagation.  Every round is written to the session's
 checkpoint folder, which keeps lineage short and survives executor loss; the
-loop stops when a round leaves the edge set unchanged.
+loop stops when a round leaves the edge set unchanged, however long the chains.
+
+The least neighbour per key is written out before it is joined back.  Both join
+sides then come straight from a shuffle, so adaptive execution splits the
+partition of a key that carries a large share of all links.
 
 Placeholder ids (an all-zero imei, a shared mac) are ordinary keys and do
 join everyone carrying them; :func:`hub_keys` finds such keys so that callers
@@ -22,9 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.functions.ids import all_user_keys, any_id_present
-from bidlens.workspace import materialize, spread
-
-DEFAULT_MAX_ROUNDS = 64
+from bidlens.workspace import discard, materialize, spread
 
 
 def row_keys(log: DataFrame) -> DataFrame:
@@ -47,20 +49,26 @@ def _undirected(links: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame, least_near: DataFrame) -> DataFrame:
     """Link every strictly larger neighbour of ``u`` to the least of ``u`` and its neighbours."""
+    # Duplicates are harmless here: the small-star step that follows removes them.
+    larger = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    return larger.join(least_near, "u").select(F.col("v").alias("a"), F.least(F.col("u"), F.col("m")).alias("b"))
+
+
+def _least_near(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    least_near = both.groupBy("u").agg(F.min("v").alias("m"))
-    larger = both.where(F.col("v") > F.col("u"))
-    # Duplicates are harmless here: the small-star step that follows removes them.
-    return larger.join(least_near, "u").select(F.col("v").alias("a"), F.least(F.col("u"), F.col("m")).alias("b"))
+    return both.groupBy("u").agg(F.min("v").alias("m"))
+
 
+def _least_below(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
 
-def _small_star(edges: DataFrame) -> DataFrame:
+
+def small_star(edges: DataFrame, least_below: DataFrame) -> DataFrame:
     """Link ``u`` and all its smaller neighbours to the least of them."""
-    least_below = edges.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
     spokes = edges.join(least_below, edges["a"] == least_below["u"]).select(
         F.col("b").alias("a"), F.col("m").alias("b")
     )
@@ -76,30 +84,25 @@ def _same_edges(new: DataFrame, new_count: int, old: DataFrame, old_count: int)
     return new.join(old, ["a", "b"], "left_anti").limit(1).count() == 0
 
 
-def connected_components(
-    spark: SparkSession,
-    vertices: DataFrame,
-    links: DataFrame,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
-) -> DataFrame:
+def connected_components(spark: SparkSession, vertices: DataFrame, links: DataFrame) -> DataFrame:
     """``(user_key, component)`` for every vertex; ``component`` is the least key of its component.
 
     ``vertices`` has a ``user_key`` column; ``links`` has ``src`` and ``dst``
     (direction is ignored).  A vertex without links is its own component.
-    Raises ``RuntimeError`` if the contraction has not converged after
-    ``max_rounds`` rounds.
     """
     edges = materialize(spark, _undirected(links), "cc-edges")
     edge_count = edges.count()
-    for _ in range(max_rounds):
-        step = materialize(spark, _small_star(_large_star(edges)), "cc-round")
+    converged = edge_count == 0
+    while not converged:
+        near = materialize(spark, _least_near(edges), "cc-near")
+        half = materialize(spark, large_star(edges, near), "cc-half")
+        below = materialize(spark, _least_below(half), "cc-below")
+        step = materialize(spark, small_star(half, below), "cc-round")
         step_count = step.count()
         converged = _same_edges(step, step_count, edges, edge_count)
+        for finished in (near, half, below, edges):
+            discard(spark, finished)
         edges, edge_count = step, step_count
-        if converged:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every component is a star around its least key.
     label = edges.groupBy(F.col("a").alias("user_key")).agg(F.min("b").alias("_centre"))
     keys = vertices.select("user_key").distinct()
@@ -108,11 +111,11 @@ def connected_components(
     )
 
 
-def device_components(spark: SparkSession, log: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def device_components(spark: SparkSession, log: DataFrame) -> DataFrame:
     """Connected components over all keys of keyed rows."""
     links = materialize(spark, identity_links(log), "identity-links")
     vertices = links.select(F.col("dst").alias("user_key"))
-    return connected_components(spark, vertices, links, max_rounds)
+    return connected_components(spark, vertices, links)
 
 
 def component_members(components: DataFrame) -> DataFrame:

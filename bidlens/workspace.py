@@ -13,12 +13,16 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_SETTING = "bidlens.store.dir"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Folders written by materialize() in this process, by the id of the DataFrame that reads them.
+_made: dict[int, tuple[str, ...]] = {}
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder; an error when the session names none."""
@@ -59,7 +63,21 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    _made[id(stored)] = (path,)
+    weakref.finalize(stored, _made.pop, id(stored), None)
+    return stored
+
+
+def discard(spark: SparkSession, df: DataFrame) -> None:
+    """Delete the files behind a result of :func:`materialize` that nothing reads any more.
+
+    Only folders that this process made through :func:`materialize` are
+    deleted; any other DataFrame is left alone.
+    """
+    for path in _made.pop(id(df), ()):
+        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
 def spread(df: DataFrame) -> DataFrame:
