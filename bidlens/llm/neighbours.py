@@ -53,11 +53,11 @@ def neighbour_graph(vectors: np.ndarray, neighbours: int) -> np.ndarray:
     """Row numbers of each vector's nearest others."""
     norms = (vectors**2).sum(1)
     found = []
-    for start in range(0, len(vectors), 1024):
-        block = vectors[start : start + 1024]
+    for start in range(0, len(vectors), 128):  # bounds the driver's memory: a block's distances to all
+        block = vectors[start : start + 128]
         distance = norms[None, :] - 2 * block @ vectors.T
         distance[np.arange(len(block)), np.arange(start, start + len(block))] = np.inf
-        found.append(np.argpartition(distance, min(neighbours, len(vectors) - 1) - 1, axis=1)[:, :neighbours])
+        found.append(np.argpartition(distance, min(neighbours, len(vectors) - 1) - 1, axis=1)[:, :neighbours].astype(np.int32))
     return np.concatenate(found)
 
 
