@@ -256,8 +256,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     empty page, or one without main text, gives an empty text.  Repeated rows
     are kept; other columns are ignored.
     """
-    fit_on = pages.select("page_id", "html").where((F.length("html") > 0) & (F.length("html") <= TRAINING_CHARS))
-    sample = fit_on.orderBy(F.xxhash64("page_id"), "page_id", "html").limit(TRAINING_PAGES).toPandas()["html"]
+    fit_on = pages.where((F.length("html") > 0) & (F.length("html") <= TRAINING_CHARS)).select("page_id", "html")
+    # Choose by id first: only the chosen pages travel to the driver.
+    ids = fit_on.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
+    sample = fit_on.join(ids, "page_id").dropDuplicates(["page_id"]).orderBy("page_id").toPandas()["html"]
     model = fit_content_model(list(sample))
 
     @F.pandas_udf("string")
