@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
 # Plain decimal number: optional sign, digits with an optional fraction.
-_DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # Country boxes: (min long, max long, min lat, max lat, max lat inclusive?).
 NARROW_BOX = (73.0, 135.0, 3.0, 54.0, True)

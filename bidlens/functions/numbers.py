@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_SHAPE = r"^[+-]?[0-9]+$"
+_INT_SHAPE = r"^[+-]?[0-9]+\z"
 _EDGE = r"[\x00-\x20]*"
 _DOUBLE_SHAPE = (
-    "^" + _EDGE + r"[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)" + _EDGE + "$"
+    "^" + _EDGE + r"[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)" + _EDGE + r"\z"
 )
 
 
@@ -26,5 +26,5 @@ def strict_int(c: Column) -> Column:
 
 def strict_double(c: Column) -> Column:
     """Double of the text in Java's grammar, or 0.0."""
-    cleaned = F.regexp_replace(F.regexp_replace(c, "^" + _EDGE + "|" + _EDGE + "$", ""), "[fFdD]$", "")
+    cleaned = F.regexp_replace(F.regexp_replace(c, "^" + _EDGE + "|" + _EDGE + r"\z", ""), r"[fFdD]\z", "")
     return F.coalesce(F.when(c.rlike(_DOUBLE_SHAPE), cleaned.try_cast("double")), F.lit(0.0))

@@ -45,7 +45,7 @@ def split_drop_trailing(c: Column, separator: str) -> Column:
     gives an empty array.
     """
     escaped = "\\" + separator
-    stripped = F.regexp_replace(c, escaped + "+$", "")
+    stripped = F.regexp_replace(c, escaped + r"+\z", "")
     return F.when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, escaped, -1)
     )

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.text import not_blank, not_empty, or_empty
-from bidlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 DICT_NAME = "_dict_appname"
 DICT_HIT = "_dict_hit"
@@ -16,21 +15,18 @@ MEDIA_FALLBACK = "未知设备"
 STRICT_FALLBACK = "unknow"
 
 
-def attach_dictionary(
-    log: DataFrame, dictionary: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def attach_dictionary(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Left-join the dictionary name of each row's ``appid`` (NULL appid reads as ``''``).
 
     Adds ``_dict_appname`` and ``_dict_hit``; the row count is unchanged
-    because the dictionary is unique on ``appid``.  The dictionary is
-    broadcast only under a checked row bound.
+    because the dictionary is unique on ``appid``.  Give a stored dictionary: its
+    size then decides whether it is broadcast, and if not, a hot app id is split.
     """
     side = dictionary.select(
         F.col("appid").alias("_dict_appid"),
         F.col("appname").alias(DICT_NAME),
         F.lit(True).alias(DICT_HIT),
     )
-    side = bounded_broadcast(side, max_broadcast_rows)
     joined = log.join(side, or_empty(log["appid"]) == side["_dict_appid"], "left")
     return joined.drop("_dict_appid").withColumn(DICT_HIT, F.coalesce(F.col(DICT_HIT), F.lit(False)))
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.geo import NARROW_BOX, decimal_value, inside_box, with_geohash
 from bidlens.functions.ids import primary_user_key
-from bidlens.sources.geocode import business_areas, parse_replies
-from bidlens.workspace import spread
+from bidlens.sources.geocode import area_names, parse_replies
+from bidlens.workspace import materialize, spread
 
 CELL_PRECISION = 8
 
@@ -52,12 +52,13 @@ def reply_cells(replies: DataFrame, precision: int = CELL_PRECISION) -> DataFram
     """Usable replies with their ``geohash`` cell (from ``location`` = ``long,lat``) and joined ``areas``."""
     parts = F.split(F.col("location"), ",", -1)
     long_v, lat_v = decimal_value(F.get(parts, 0)), decimal_value(F.get(parts, 1))
-    usable = parse_replies(replies).where(F.col("ok") & (F.size(parts) == 2))
-    usable = with_geohash(usable, lat_v, long_v, "geohash", precision).select("reply_id", "fetched_at", "geohash")
-    areas = business_areas(replies)
-    return usable.join(areas, "reply_id").select(
-        "geohash", "fetched_at", "reply_id", F.array_join("areas", ",").alias("areas")
-    ).where(F.col("geohash").isNotNull())
+    parsed = parse_replies(replies).select(
+        "location", "reply_id", "fetched_at", F.when(F.col("ok"), F.array_join(area_names(), ",")).alias("areas")
+    )
+    placed = with_geohash(parsed, lat_v, long_v, "geohash", precision)
+    return placed.where(F.col("areas").isNotNull() & (F.size(parts) == 2) & F.col("geohash").isNotNull()).select(
+        "geohash", "fetched_at", "reply_id", "areas"
+    )
 
 
 def cells_to_resolve(log: DataFrame, cache: DataFrame, box=NARROW_BOX) -> DataFrame:
@@ -76,10 +77,11 @@ def refresh_area_cache(log: DataFrame, cache: DataFrame, replies: DataFrame, box
     covering reply, and all other cells, keep their value.  Running the
     refresh again on its output resolves no cell that already has areas.
     """
+    spark = log.sparkSession
     needed = cells_to_resolve(log, cache, box)
     best = reply_cells(replies).groupBy("geohash").agg(
         F.min_by("areas", F.struct("fetched_at", "reply_id")).alias("areas")
     )
-    resolved = needed.join(best, "geohash")
+    resolved = materialize(spark, needed.join(best, "geohash"), "resolved-cells")
     kept = cache.select("geohash", "areas").join(resolved.select("geohash"), "geohash", "left_anti")
     return kept.unionByName(resolved.select("geohash", "areas"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_WEIGHT_SHAPE = r"^-?[0-9]+$"
+_WEIGHT_SHAPE = r"^-?[0-9]+\z"
 
 
 def sum_profiles(occurrences: DataFrame, key: str = "user_key") -> DataFrame:
@@ -38,16 +38,16 @@ def unpack_profiles(stored: DataFrame, key: str = "row_key", day: str = "day") -
     dropped, and so is a pair whose weight is not an optional ``-`` and ASCII
     digits within 64 bits.  Repeated tags of one value are summed.
     """
-    fields = F.split(F.col("tags"), ",", -1)
-    n = F.size(fields)
-
-    def pair(x, i):
-        weight_text = F.get(fields, i + 1)
-        ok = (i % 2 == 0) & (i + 1 < n) & weight_text.rlike(_WEIGHT_SHAPE)
-        return F.when(ok, F.struct(x.alias("tag"), weight_text.try_cast("long").alias("weight")))
-
-    pairs = F.filter(F.transform(fields, pair), lambda p: p.isNotNull() & p["weight"].isNotNull())
-    exploded = stored.select(key, day, F.inline(pairs))
+    split = stored.select(key, day, F.split(F.col("tags"), ",", -1).alias("_fields"))
+    halves = split.select(
+        key, day,
+        F.filter("_fields", lambda _, i: i % 2 == 0).alias("tag"),
+        F.filter("_fields", lambda _, i: i % 2 == 1).alias("weight"),
+    )
+    # A lone last field has no weight and goes with the other pairs without a number.
+    pairs = halves.select(key, day, F.inline(F.arrays_zip("tag", "weight")))
+    weight = F.when(F.col("weight").rlike(_WEIGHT_SHAPE), F.col("weight").try_cast("long"))
+    exploded = pairs.withColumn("weight", weight).where(F.col("weight").isNotNull())
     return exploded.groupBy(key, day, "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 

@@ -27,7 +27,6 @@ from bidlens.functions.geo import NARROW_BOX, decimal_value, inside_box, with_ge
 from bidlens.functions.ids import any_id_present, primary_user_key
 from bidlens.functions.text import not_blank, not_empty, or_empty, split_drop_trailing
 from bidlens.operators.apps import DICT_HIT, DICT_NAME, attach_dictionary
-from bidlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from bidlens.workspace import spread
 
 TAG_TYPE = "struct<tag:string,weight:bigint>"
@@ -172,18 +171,15 @@ def attach_areas(
     log: DataFrame,
     area_cache: DataFrame,
     box=NARROW_BOX,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``_areas``, the cached area text of the row's geohash cell; NULL outside ``box`` or on a miss.
 
-    Only the exact cell is looked up.  The cache is broadcast under a checked
-    row bound; past it the join shuffles and adaptive execution splits hot cells.
+    Only the exact cell is looked up.
     """
     long_v, lat_v = decimal_value(F.col("long")), decimal_value(F.col("lat"))
     inside = inside_box(long_v, lat_v, box)
     placed = with_geohash(log, F.when(inside, lat_v), F.when(inside, long_v), "_cell", 8)
     side = area_cache.select(F.col("geohash").alias("_cache_cell"), F.col("areas").alias("_areas"))
-    side = bounded_broadcast(side, max_broadcast_rows)
     return placed.join(side, placed["_cell"] == side["_cache_cell"], "left").drop("_cache_cell", "_cell")
 
 
@@ -263,8 +259,7 @@ def row_tag_candidates(
     return df.withColumn("_tags", candidates.cast(f"array<{_CANDIDATE_TYPE}>"))
 
 
-def drop_stop_words(occurrences: DataFrame, stop_words: DataFrame | None,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def drop_stop_words(occurrences: DataFrame, stop_words: DataFrame | None) -> DataFrame:
     """Remove keyword occurrences whose ``word`` is a stop word (exact match).
 
     Occurrences of other families have a NULL ``word`` and never match, so
@@ -272,7 +267,7 @@ def drop_stop_words(occurrences: DataFrame, stop_words: DataFrame | None,
     """
     if stop_words is None:
         return occurrences
-    side = bounded_broadcast(stop_words.select(F.col("word").alias("_stop")), max_broadcast_rows)
+    side = stop_words.select(F.col("word").alias("_stop"))
     return occurrences.join(side, occurrences["word"] == side["_stop"], "left_anti")
 
 
@@ -315,30 +310,18 @@ def row_tag_lists(
 ) -> DataFrame:
     """One row per keyed log row: ``(user_key, tags array<struct<tag, weight>>)``, tags in family order.
 
-    Rows left without tags keep an empty list.  Only the keyword family needs
-    the stop-word join; for it the occurrences are regrouped by a row id.
+    Rows left without tags keep an empty list.  The stop words are read once
+    into an array, so keywords are dropped inside their row and no tag is moved.
     """
-    rows = spread(keyed_rows(log)).withColumn("_row", F.monotonically_increasing_id())
-    with_tags = row_tag_candidates(rows, families, vocabulary, dictionary, area_cache, area_box, rules)
-    if "keyword" not in families:
-        return with_tags.select(
-            "user_key",
-            F.transform("_tags", lambda t: F.struct(t["tag"].alias("tag"), t["weight"].alias("weight"))).alias("tags"),
-        )
-    exploded = with_tags.select("_row", "user_key", F.posexplode_outer("_tags").alias("_pos", "_t")).select(
-        "_row", "user_key", "_pos", F.col("_t.tag").alias("tag"), F.col("_t.weight").alias("weight"),
-        F.col("_t.word").alias("word"),
+    with_tags = row_tag_candidates(
+        spread(keyed_rows(log)), families, vocabulary, dictionary, area_cache, area_box, rules
     )
-    # A left join (not an anti join) keeps rows whose every keyword is a stop word.
-    side = bounded_broadcast(stop_words.select(F.col("word").alias("_stop")).distinct()) \
-        if stop_words is not None else None
-    marked = exploded.join(side, exploded["word"] == side["_stop"], "left") if side is not None \
-        else exploded.withColumn("_stop", F.lit(None).cast("string"))
-    entry = F.when(F.col("tag").isNotNull() & F.col("_stop").isNull(), F.struct("_pos", "tag", "weight"))
-    grouped = marked.groupBy("_row", "user_key").agg(F.array_sort(F.collect_list(entry)).alias("_sorted"))
-    return grouped.select(
-        "user_key",
-        F.transform("_sorted", lambda t: F.struct(t["tag"].alias("tag"), t["weight"].alias("weight"))).alias("tags"),
+    kept = F.col("_tags")
+    if "keyword" in families and stop_words is not None:
+        with_tags = with_tags.withColumn("_stop", stop_words.agg(F.collect_set("word")).scalar())
+        kept = F.filter("_tags", lambda t: t["word"].isNull() | ~F.array_contains(F.col("_stop"), t["word"]))
+    return with_tags.select(
+        "user_key", F.transform(kept, lambda t: F.struct(t["tag"].alias("tag"), t["weight"].alias("weight"))).alias("tags")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.sources.dictionary import app_dictionary, stop_words
 from bidlens.sources.tables import bid_log, read_table
-from bidlens.workspace import store_dir
+from bidlens.workspace import materialize, store_dir
 
 __all__ = ["bid_log", "dictionary", "stop_word_table", "table", "store_path"]
 
@@ -16,8 +16,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(appid, appname)`` parsed from the dictionary lines, the last line of an id winning."""
-    return app_dictionary(read_table(spark, data_dir, "app_dict_lines"))
+    """``(appid, appname)`` parsed from the dictionary lines, the last line of an id winning.
+
+    The result is stored: joins then know its size, and split a hot app id if it is too large to broadcast.
+    """
+    return materialize(spark, app_dictionary(read_table(spark, data_dir, "app_dict_lines")), "app-dictionary")
 
 
 def stop_word_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,9 +68,11 @@ def label_occurrences(spark: SparkSession, data_dir: str, with_areas: bool = Fal
 
 
 def profiles_from_published_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Code-vocabulary profile per primary key; app names come from the published dictionary."""
-    published = publish_dictionary(spark, data_dir)
-    return sum_profiles(code_occurrences(spark, data_dir, published))
+    """Code-vocabulary profile per primary key; app names as the dictionary lines state them now.
+
+    Ids that have left the lines have no name, although the published lookup table still keeps one.
+    """
+    return sum_profiles(code_occurrences(spark, data_dir))
 
 
 def store_profiles(spark: SparkSession, profiles: DataFrame, store: str, day: str, key: str = "user_key") -> None:
@@ -116,17 +118,23 @@ def packed_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_day_upsert(spark: SparkSession, data_dir: str, day: str = DEFAULT_HISTORY_DAY) -> DataFrame:
     """Merge today's packed profiles into the profile history and return the merged history.
 
-    The history store starts as a copy of the input ``profile_history``
-    table; each run replaces the written users' values for ``day`` only.
+    Rows of the input ``profile_history`` table that the store lacks are taken
+    up with every run, so the first run starts from all of them and later ones
+    add what has arrived since.  Both are written in one version: a run that
+    stops leaves the store as it was.
     """
     history_path = store_path(spark, data_dir, "profile_history")
-    if read_profile_store(spark, history_path) is None:
-        seed = table(spark, data_dir, "profile_history").select("row_key", "tags", "day").distinct()
-        upsert_profile_days(spark, seed, history_path)
     packed = packed_user_profiles(spark, data_dir).select(
         F.col("user_key").alias("row_key"), F.lit(day).alias("day"), "tags"
     )
-    upsert_profile_days(spark, packed, history_path)
+    packed = materialize(spark, packed, "profiles-packed")
+    arrived = table(spark, data_dir, "profile_history").select("row_key", "day", "tags").distinct()
+    known = packed.select("row_key", "day")
+    stored = read_profile_store(spark, history_path)
+    if stored is not None:
+        known = known.unionByName(stored.select("row_key", "day"))
+    arrived = arrived.join(known, ["row_key", "day"], "left_anti")
+    upsert_profile_days(spark, packed.unionByName(arrived), history_path)
     return read_profile_store(spark, history_path).select("row_key", "day", "tags")
 
 

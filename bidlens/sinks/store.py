@@ -8,10 +8,10 @@ Two layouts are used:
   and readers take the newest committed version.  A run stopped midway leaves
   the previous version current, so a restart gives the same table.
 * **Day-partitioned profile stores** ``(row_key, day, tags)``: an upsert
-  merges the written keys into that day's rows (new rows replace the stored
-  value of the same key and day; other keys and days stay), stages the merged
-  day under the checkpoint folder, and then replaces only that day's
-  partition with dynamic partition overwrite.
+  writes each day it touches as a whole, new rows replacing the stored value of
+  the same key, into the next ``v=<n>/day=<day>`` folders.  Readers take each
+  day from the newest committed version that holds it.  A run stopped midway
+  therefore changes nothing, and other days are never rewritten.
 """
 
 from __future__ import annotations
@@ -22,12 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlens.operators.joins import bounded_broadcast
 from bidlens.workspace import materialize
 
-# Upper bound on the distinct days one upsert writes, for broadcasting the day list.
-MAX_DAYS_PER_UPSERT = 10_000
-
 _VERSION = re.compile(r"^v=(\d+)$")
 
 PROFILE_STORE_SCHEMA = T.StructType(
@@ -73,14 +69,14 @@ def read_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path) if path else None
 
 
-def write_snapshot(spark: SparkSession, df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of the snapshot table and return its folder."""
+def write_snapshot(spark: SparkSession, df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as the next version of the table at ``root`` and return its folder."""
     fs, p = _fs(spark, root)
     existing = []
     if fs.exists(p):
         existing = [int(m.group(1)) for s in fs.listStatus(p) if (m := _VERSION.match(s.getPath().getName()))]
     path = f"{root.rstrip('/')}/v={max(existing, default=0) + 1}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
 
@@ -98,11 +94,25 @@ def upsert_snapshot(
     return spark.read.schema(schema).parquet(path)
 
 
+def _day_folders(spark: SparkSession, root: str) -> list[str]:
+    """The newest committed folder of each day."""
+    newest = {}
+    for version in committed_versions(spark, root):
+        folder = f"{root.rstrip('/')}/v={version}"
+        fs, p = _fs(spark, folder)
+        for status in fs.listStatus(p):
+            if (name := status.getPath().getName()).startswith("day="):
+                newest[name] = f"{folder}/{name}"
+    return [newest[name] for name in sorted(newest)]
+
+
 def read_profile_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored profiles with ``day`` as text (partition values are not type-inferred)."""
-    if not path_exists(spark, path):
+    """The stored profiles with ``day`` as text, or None before the first committed write."""
+    folders = _day_folders(spark, path)
+    if not folders:
         return None
-    return spark.read.schema(PROFILE_STORE_SCHEMA).parquet(path)
+    stored = spark.read.schema(PROFILE_STORE_SCHEMA).option("basePath", path).parquet(*folders)
+    return stored.select("row_key", "tags", "day")
 
 
 def upsert_profile_days(spark: SparkSession, new_rows: DataFrame, path: str) -> None:
@@ -112,18 +122,10 @@ def upsert_profile_days(spark: SparkSession, new_rows: DataFrame, path: str) ->
     partition becomes the new rows plus the stored rows of keys not written;
     other days are not touched.
     """
-    rows = new_rows.select("row_key", "tags", "day")
-    days = rows.select("day").distinct()
+    rows = materialize(spark, new_rows.select("row_key", "tags", "day"), "profile-upsert")
     stored = read_profile_store(spark, path)
-    if stored is None:
-        merged = rows
-    else:
-        same_days = stored.join(bounded_broadcast(days, MAX_DAYS_PER_UPSERT), "day", "left_semi")
-        merged = same_days.join(rows.select("row_key", "day"), ["row_key", "day"], "left_anti").unionByName(rows)
-    staged = materialize(spark, merged, "profile-upsert")
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    if stored is not None:
+        same_days = stored.join(rows.select("day").distinct(), "day", "left_semi")
+        kept = same_days.join(rows.select("row_key", "day"), ["row_key", "day"], "left_anti")
+        rows = kept.unionByName(rows)
+    write_snapshot(spark, rows, path, ("day",))

@@ -4,14 +4,13 @@ the published result.  Running a job again resumes from its checkpoint and count
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bidlens.operators.funnel import MEASURES
 from bidlens.plans.inputs import dictionary, stop_word_table, store_path
 from bidlens.sinks.store import latest_snapshot, path_exists
 from bidlens.sources.tables import table_path
 from bidlens.streaming.funnel import start_hourly_windows, start_region_funnel
-from bidlens.streaming.profiles import start_streaming_profiles
+from bidlens.streaming.profiles import read_streaming_profiles, start_streaming_profiles
 from bidlens.streaming.sources import log_stream
 
 
@@ -22,7 +21,7 @@ def _published(spark: SparkSession, root: str, empty_schema: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def streaming_region_funnel(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def streaming_region_funnel(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Province and city funnel maintained by a streaming query over the log files."""
     root = store_path(spark, data_dir, "streaming_region_funnel")
     stream = log_stream(spark, table_path(data_dir, "bid_log"), max_files_per_trigger)
@@ -46,7 +45,7 @@ def streaming_hourly_funnel_windows(spark: SparkSession, data_dir: str, watermar
     return spark.read.parquet(f"{root}/windows")
 
 
-def streaming_user_profiles(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def streaming_user_profiles(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Code-vocabulary profiles maintained incrementally; returns the current profile table."""
     root = store_path(spark, data_dir, "streaming_profiles")
     stream = log_stream(spark, table_path(data_dir, "bid_log"), max_files_per_trigger)
@@ -54,6 +53,4 @@ def streaming_user_profiles(spark: SparkSession, data_dir: str, max_files_per_tr
         spark, stream, dictionary(spark, data_dir), stop_word_table(spark, data_dir),
         f"{root}/profiles", f"{root}/checkpoint",
     ).awaitTermination()
-    return _published(spark, f"{root}/profiles", "user_key string, tag string, weight bigint").select(
-        "user_key", "tag", F.col("weight").cast("long").alias("weight")
-    )
+    return read_streaming_profiles(spark, f"{root}/profiles")

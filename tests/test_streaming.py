@@ -11,7 +11,7 @@ from bidlens.operators.tags import ALL_FAMILIES, tag_occurrences
 from bidlens.plans.inputs import dictionary, stop_word_table
 from bidlens.sources.tables import bid_log
 from bidlens.streaming.funnel import latest_published, start_hourly_windows, start_region_funnel
-from bidlens.streaming.profiles import start_streaming_profiles
+from bidlens.streaming.profiles import read_streaming_profiles, start_streaming_profiles
 from bidlens.streaming.sources import log_stream
 from tests.compare import normalise
 
@@ -59,7 +59,9 @@ def test_streaming_profiles_equal_batch_profiles(spark, odd):
     _land(root, landing, 1)
     _land(root, landing, 2)
     start_streaming_profiles(spark, log_stream(spark, landing, 1), d, s, out, ck).awaitTermination()
-    got = latest_published(spark, out)
+    got = read_streaming_profiles(spark, out)
+    changed = spark.read.parquet(f"{out}/changes/v=3")
+    assert changed.count() < got.count(), "a batch writes only what it changed"
     want = sum_profiles(tag_occurrences(log, ALL_FAMILIES, "codes", dictionary=d, stop_words=s))
     assert normalise(got.select("user_key", "tag", "weight").collect()) == normalise(want.collect())
 
