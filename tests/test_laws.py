@@ -13,7 +13,12 @@ from bidlens.operators.funnel import MEASURES, funnel
 from bidlens.plans import geo, ingest, profiling, reports
 from bidlens.schema import AD_LOG_COLUMNS, AD_LOG_SCHEMA
 from bidlens.sources.geocode import business_areas, poi_area_counts, poi_type_counts, reply_summary
+from bidlens.operators.identity import large_star, small_star
+from bidlens.operators.profiles import unpack_profiles
+from bidlens.operators.tags import row_tag_lists
+from bidlens.sinks.store import read_profile_store, upsert_profile_days
 from bidlens.sources.tables import bid_log
+from bidlens.workspace import materialize
 
 # (requestmode, processnode, iseffective, isbilling, isbid, iswin, adorderid) -> inclusive, strict
 FUNNEL_CASES = [
@@ -89,10 +94,10 @@ def test_geohash_vectors(spark):
 
 
 def test_strict_number_parsing(spark):
-    values = ["12", "+7", "-3", "", "abc", "1.5", "1e3", " 12", "2147483648", "１２"]
+    values = ["12", "+7", "-3", "", "abc", "1.5", "1e3", " 12", "2147483648", "１２", "12\r", "3\n"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     ints = [r[0] for r in df.select(strict_int(F.col("v"))).collect()]
-    assert ints == [12, 7, -3, 0, 0, 0, 0, 0, 0, 0]
+    assert ints == [12, 7, -3, 0, 0, 0, 0, 0, 0, 0, 0, 0]
     doubles = [r[0] for r in df.select(strict_double(F.col("v"))).collect()]
     assert doubles[:9] == [12.0, 7.0, -3.0, 0.0, 0.0, 1.5, 1000.0, 12.0, 2147483648.0]
 
@@ -229,3 +234,87 @@ def test_win_price_quantile_ranks(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             slack = max(1, 0.01 * n)
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+def test_malformed_replies_are_unusable(spark):
+    # Deliberately corrupted replies, made up for the test.
+    good = '{"status": "1", "regeocode": {"pois": [{"type": "food"}]}}'
+    bad = [good + "}", good[:-1] + " junk }", good + '{"x":1}', good + "," + good, good + ' , "e": 1', "[" + good + "]",
+           good.replace('"1"', '"NaN"'), good.replace('"1"', '"1d"'), good.replace('"1"', '"1\\n"'), "", None]
+    rows = [(i, "1,2", b) for i, b in enumerate([good, f" {good}\n", *bad])]
+    replies = spark.createDataFrame(rows, "reply_id bigint, location string, body string")
+    assert {r.reply_id for r in reply_summary(replies).collect() if r.ok} == {0, 1}
+    assert {r.reply_id for r in poi_type_counts(replies).collect()} == {0, 1}
+
+
+def test_packed_profiles_unpack_in_linear_time(spark):
+    text = ",".join(f"t{i},1" for i in range(32_000))
+    rows = [("k", "d", text), ("odd", "d", "a,3\n,b,-2,c,x,b,5,last")]
+    found = unpack_profiles(spark.createDataFrame(rows, "row_key string, day string, tags string"))
+    assert found.where("row_key = 'k'").count() == 32_000
+    assert [(r.tag, r.weight) for r in found.where("row_key = 'odd'").collect()] == [("b", 3)]
+
+
+def test_profile_store_survives_interrupted_writes(spark, tmp_path):
+    root = str(tmp_path / "store")
+    columns = "row_key string, day string, tags string"
+    # What a stopped first run leaves behind: files, but no commit marker.
+    half = spark.createDataFrame([("x", "01", "half,1")], columns)
+    half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("day").parquet(f"{root}/v=1")
+    assert read_profile_store(spark, root) is None
+    upsert_profile_days(spark, spark.createDataFrame([("a", "01", "t,1"), ("b", "02", "t,1")], columns), root)
+    half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("day").parquet(f"{root}/v=3")
+    upsert_profile_days(spark, spark.createDataFrame([("c", "01", "t,2"), ("a", "01", "t,3")], columns), root)
+    found = {(r.row_key, r.day, r.tags) for r in read_profile_store(spark, root).collect()}
+    assert found == {("a", "01", "t,3"), ("c", "01", "t,2"), ("b", "02", "t,1")}
+
+
+def _log_rows(spark, *changes):
+    """Log rows with a device id, text columns empty and numbers 0 but for the given values."""
+    empty = {f.name: "" if f.dataType.simpleString() == "string" else type(0 if f.dataType.simpleString() == "int" else 0.0)(0)
+             for f in AD_LOG_SCHEMA}
+    return spark.createDataFrame([Row(**(empty | {"imei": "1"} | c)) for c in changes], AD_LOG_SCHEMA)
+
+
+def test_label_tags_by_hand(spark):
+    clients = [(1, "1 Android D00010001", 1), (2, "2 IOS D00010002", 2), (3, "3 WinPhone", 1), (9, "_其他 D00010004", 1)]
+    networks = [("wifi", "WIFI D00020001"), ("4G", "4G D0020002"), ("3G", "3G D0020003"), ("2G", "2G D00020003"),
+                ("Wifi", "_ D00020005")]
+    cases = [({"client": c, "networkmannername": n, "ispname": "移动"}, [(ct, w), (nt, 1), ("移动", 1)])
+             for c, ct, w in clients for n, nt in networks]
+    for values, expected in cases:
+        values["title"] = str(expected)
+    found = row_tag_lists(_log_rows(spark, *(v for v, _ in cases)), ["device"], "labels").collect()
+    assert sorted([tuple(t) for t in r.tags] for r in found) == sorted(e for _, e in cases)
+
+
+def test_ad_slot_and_keyword_tags_by_hand(spark):
+    log = _log_rows(spark, {"adspacetype": 3, "adspacetypename": "banner", "keywords": "abc|stop|ab|abc|123456789||ABC"},
+                    {"adspacetype": 123, "adspacetypename": " ", "keywords": "stop"}, {"imei": " "})
+    stop = spark.createDataFrame([("stop",), ("stop",)], "word string")
+    tags = row_tag_lists(log, ["ad_slot", "keyword"], "codes", stop_words=stop)
+    assert sorted([t.tag for t in r.tags] for r in tags.collect()) == [
+        ["LC03", "LNbanner", "Kabc", "Kabc", "KABC"], ["LC123"]]
+    assert "hashpartitioning" not in tags._jdf.queryExecution().executedPlan().toString().split("Subquery")[0]
+
+
+def test_hot_key_is_split_in_both_star_steps(spark):
+    names = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+             "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k, None) for k in names}
+    for k, v in names.items():
+        spark.conf.set(k, v)
+    try:
+        ids = spark.range(60_000, numPartitions=8)
+        for step, hot, least in ((large_star, "b", "b"), (small_star, "a", "a")):
+            other = "a" if hot == "b" else "b"
+            key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.xxhash64("id"))
+            edges = materialize(spark, ids.select(key.alias(hot), F.xxhash64("id", F.lit(1)).alias(other)), "edges")
+            near = materialize(spark, edges.groupBy(F.col(least).alias("u")).agg(F.min(other).alias("m")), "near")
+            joined = step(edges, near)
+            joined.collect()
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
