@@ -158,7 +158,7 @@ def fit_tagger(texts: list[str], toxic: np.ndarray, steps: int = 40, chains: int
     # As many chains with a toxic word as fit in half, the rest without.
     hit = np.array([any(x) for x in labels])
     order = np.concatenate([order[hit[order]][: chains // 2], order[~hit[order]][: chains // 2]])
-    seen = Counter(f for i in order for w in cut[i] for f in set(spelling(w)))
+    seen = Counter(f for i in order for w in cut[i] for f in dict.fromkeys(spelling(w)))  # in order: equal runs fit equal weights
     number = {f: n + 1 for n, f in enumerate(f for f, c in seen.items() if c > 1)}
     width = 1 + len(STEM_LENGTHS)
     ids = np.zeros((len(order), CHAIN_WORDS, width), np.int32)
