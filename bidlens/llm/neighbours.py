@@ -57,7 +57,8 @@ def neighbour_graph(vectors: np.ndarray, neighbours: int) -> np.ndarray:
         block = vectors[start : start + 128]
         distance = norms[None, :] - 2 * block @ vectors.T
         distance[np.arange(len(block)), np.arange(start, start + len(block))] = np.inf
-        found.append(np.argpartition(distance, min(neighbours, len(vectors) - 1) - 1, axis=1)[:, :neighbours].astype(np.int32))
+        nearest = np.argpartition(distance, min(neighbours, len(vectors) - 1) - 1, axis=1)[:, :neighbours]
+        found.append(nearest.astype(np.int32))
     return np.concatenate(found)
 
 

@@ -158,7 +158,8 @@ def fit_tagger(texts: list[str], toxic: np.ndarray, steps: int = 40, chains: int
     # As many chains with a toxic word as fit in half, the rest without.
     hit = np.array([any(x) for x in labels])
     order = np.concatenate([order[hit[order]][: chains // 2], order[~hit[order]][: chains // 2]])
-    seen = Counter(f for i in order for w in cut[i] for f in dict.fromkeys(spelling(w)))  # in order: equal runs fit equal weights
+    # Counted in reading order, so that equal runs fit equal weights.
+    seen = Counter(f for i in order for w in cut[i] for f in dict.fromkeys(spelling(w)))
     number = {f: n + 1 for n, f in enumerate(f for f, c in seen.items() if c > 1)}
     width = 1 + len(STEM_LENGTHS)
     ids = np.zeros((len(order), CHAIN_WORDS, width), np.int32)
@@ -228,7 +229,8 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     tagger = fit_tagger(list(sample["text"]), (sample["label"] == 1).to_numpy())
 
     @F.pandas_udf("score double, spans array<struct<start:int,end:int,score:double>>")
-    def tag(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:  # an iterator, so that word potentials are remembered across batches
+    def tag(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # One iterator per task, so that word potentials are remembered across batches.
         potentials = Potentials(tagger.weights, tagger.bias)
         for texts in batches:
             scores, spans, held, waiting = [], [], 0, []
