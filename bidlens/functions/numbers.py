@@ -19,12 +19,22 @@ _DOUBLE_SHAPE = (
 )
 
 
+def int_or_null(c: Column) -> Column:
+    """32-bit int of the text, or NULL when it is not an optionally signed run of digits or overflows."""
+    return F.when(c.rlike(_INT_SHAPE), c.try_cast("int"))
+
+
+def double_or_null(c: Column) -> Column:
+    """Double of the text in Java's grammar, or NULL."""
+    cleaned = F.regexp_replace(F.regexp_replace(c, "^" + _EDGE + "|" + _EDGE + r"\z", ""), r"[fFdD]\z", "")
+    return F.when(c.rlike(_DOUBLE_SHAPE), cleaned.try_cast("double"))
+
+
 def strict_int(c: Column) -> Column:
-    """32-bit int of the text, or 0 when it is not an optionally signed run of digits or overflows."""
-    return F.coalesce(F.when(c.rlike(_INT_SHAPE), c.try_cast("int")), F.lit(0))
+    """:func:`int_or_null` with 0 for text that is no number."""
+    return F.coalesce(int_or_null(c), F.lit(0))
 
 
 def strict_double(c: Column) -> Column:
-    """Double of the text in Java's grammar, or 0.0."""
-    cleaned = F.regexp_replace(F.regexp_replace(c, "^" + _EDGE + "|" + _EDGE + r"\z", ""), r"[fFdD]\z", "")
-    return F.coalesce(F.when(c.rlike(_DOUBLE_SHAPE), cleaned.try_cast("double")), F.lit(0.0))
+    """:func:`double_or_null` with 0.0 for text that is no number."""
+    return F.coalesce(double_or_null(c), F.lit(0.0))

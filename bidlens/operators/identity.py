@@ -152,6 +152,43 @@ def hub_keys(log: DataFrame, min_degree: int = 50) -> DataFrame:
     return degree.join(carried, "user_key").select("user_key", "degree", "rows")
 
 
+def over_merged_members(spark: SparkSession, log: DataFrame, min_degree: int = 50) -> DataFrame:
+    """All members of the components that hold a hub key, with the hubs each member is linked to.
+
+    Columns: ``component``, ``user_key``, ``degree`` (distinct other keys linked to it) and
+    ``hub_keys`` (linked keys of at least ``min_degree``, ascending; empty when there are none).
+    """
+    links = materialize(spark, identity_links(log), "identity-links")
+    components = materialize(
+        spark, connected_components(spark, links.select(F.col("dst").alias("user_key")), links), "components"
+    )
+    pair = F.array(F.struct(F.col("a").alias("user_key"), F.col("b").alias("other")),
+                   F.struct(F.col("b").alias("user_key"), F.col("a").alias("other")))
+    near = materialize(spark, _undirected(links).select(F.inline(pair)), "linked-keys")
+    # Stored, so that joins know its size and can split a hub that carries a large share of the links.
+    degrees = materialize(spark, near.groupBy("user_key").agg(F.count(F.lit(1)).alias("degree")), "key-degrees")
+    hubs = degrees.where(F.col("degree") >= min_degree).select(F.col("user_key").alias("other"))
+    hubs_near = near.join(hubs, "other").groupBy("user_key").agg(F.array_sort(F.collect_list("other")).alias("hub_keys"))
+    merged = components.join(hubs, components["user_key"] == hubs["other"], "left_semi").select("component").distinct()
+    members = components.join(merged, "component", "left_semi")
+    return members.join(degrees, "user_key", "left").join(hubs_near, "user_key", "left").select(
+        "component", "user_key", F.coalesce("degree", F.lit(0)).alias("degree"),
+        F.coalesce("hub_keys", F.array().cast("array<string>")).alias("hub_keys"),
+    )
+
+
+def changed_components(old: DataFrame, current: DataFrame) -> DataFrame:
+    """``(old_component, new_component, members)`` of the old components that carry another label now.
+
+    An old component's label is one of its own keys, so looking up that one key
+    tells where all its members went; ``members`` counts the keys it had.
+    """
+    sizes = old.groupBy(F.col("component").alias("old_component")).agg(F.count(F.lit(1)).alias("members"))
+    now = current.select(F.col("user_key").alias("old_component"), F.col("component").alias("new_component"))
+    moved = sizes.join(now, "old_component").where(F.col("old_component") != F.col("new_component"))
+    return moved.select("old_component", "new_component", "members")
+
+
 def unified_profiles(
     occurrences: DataFrame, components: DataFrame, key: str = "user_key"
 ) -> DataFrame:

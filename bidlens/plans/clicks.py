@@ -1,4 +1,4 @@
-"""Click jobs: which impression earned a click, and which audience tags click more than average."""
+"""Click jobs: which impression earned a click, which tags click more than average, and who resembles the clickers."""
 
 from __future__ import annotations
 
@@ -37,11 +37,17 @@ def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _clickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``clicker``: each device key that is the primary key of an effective click."""
+    clicks = (F.col("iseffective") == 1) & (F.col("requestmode") == CLICK)
+    keys = bid_log(spark, data_dir).where(clicks).select(primary_user_key().alias("clicker"))
+    return keys.where(F.col("clicker").isNotNull()).distinct()
+
+
 def audience_click_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per profile tag: devices, clickers among them, and how their click share compares with everyone's."""
     tags = profiling.profiles_from_published_dictionary(spark, data_dir).select("user_key", "tag")
-    clicks = (F.col("iseffective") == 1) & (F.col("requestmode") == CLICK)
-    clickers = bid_log(spark, data_dir).where(clicks).select(primary_user_key().alias("clicker")).distinct()
+    clickers = _clickers(spark, data_dir)
     marked = materialize(
         spark,
         tags.join(clickers, F.col("user_key") == F.col("clicker"), "left").select(
@@ -57,6 +63,37 @@ def audience_click_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lookalikes(spark: SparkSession, profiles: DataFrame, seed: DataFrame) -> DataFrame:
+    """``(user_key, score)``: how closely each profile outside the seed resembles the seed's summed profile.
+
+    ``profiles`` holds ``(user_key, tag, weight)``, ``seed`` distinct keys in ``clicker``.  The score
+    is the cosine of both weight vectors, 0 where they share no tag or the seed is empty.
+    """
+    marked = materialize(
+        spark,
+        profiles.join(seed, F.col("user_key") == F.col("clicker"), "left").select(
+            "user_key", "tag", F.col("weight").cast("double").alias("weight"), F.col("clicker").isNotNull().alias("seed")
+        ),
+        "seed-profiles",
+    )
+    wanted = materialize(
+        spark, marked.where("seed").groupBy(F.col("tag").alias("seed_tag")).agg(F.sum("weight").alias("wanted")), "seed-tags"
+    )
+    length = wanted.agg(F.sqrt(F.sum(F.col("wanted") * F.col("wanted")))).scalar()
+    others = marked.where(~F.col("seed")).join(wanted, F.col("tag") == F.col("seed_tag"), "left")
+    sums = others.groupBy("user_key").agg(
+        F.sum(F.col("weight") * F.col("wanted")).alias("shared"), F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("own")
+    )
+    # Rounding can lift the cosine of equal directions just above 1.
+    cosine = F.least(F.try_divide(F.col("shared"), F.col("own") * length), F.lit(1.0))
+    return sums.select("user_key", F.when(F.col("shared").isNull(), 0.0).otherwise(cosine).alias("score"))
+
+
+def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that never clicked, scored by how closely their tags resemble those of the devices that did."""
+    return lookalikes(spark, profiling.profiles_from_published_dictionary(spark, data_dir), _clickers(spark, data_dir))
+
+
 # ---- expected-result SQL (DuckDB) ---------------------------------------------------------------
 
 CLICK_ATTRIBUTION_SQL = f"""
@@ -77,3 +114,12 @@ a AS (SELECT avg(hit) AS mean FROM (SELECT DISTINCT user_key, hit FROM m))
 SELECT tag, count(*) AS devices, CAST(sum(hit) AS BIGINT) AS clickers, avg(hit) / nullif(any_value(mean), 0) AS lift
 FROM m, a GROUP BY tag
 """
+
+LOOKALIKE_SQL = f"""
+WITH p AS ({profiling.CODE_PROFILES_SQL}),
+c AS (SELECT DISTINCT {_s.PRIMARY_KEY} AS k FROM bid_log WHERE requestmode = 3 AND iseffective = 1),
+s AS (SELECT tag, CAST(sum(weight) AS DOUBLE) AS w FROM p WHERE user_key IN (SELECT k FROM c WHERE k IS NOT NULL) GROUP BY tag)
+SELECT user_key, coalesce(sum(p.weight * s.w) / (sqrt(sum(CAST(p.weight AS DOUBLE) * p.weight))
+       * (SELECT sqrt(sum(w * w)) FROM s)), 0.0) AS score
+FROM p LEFT JOIN s USING (tag) WHERE user_key NOT IN (SELECT k FROM c WHERE k IS NOT NULL) GROUP BY user_key
+"""

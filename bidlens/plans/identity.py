@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.functions.geo import WIDE_BOX
+from bidlens.functions.times import request_time
 from bidlens.operators.identity import (
+    changed_components,
     component_members as members_of,
     component_sizes,
     device_components,
     hub_keys,
     identity_links,
+    over_merged_members,
     unified_profiles,
 )
 from bidlens.operators.profiles import pack_profiles
 from bidlens.operators.tags import ALL_FAMILIES, tag_occurrences
 from bidlens.plans.inputs import bid_log, dictionary, stop_word_table, store_path, table
-from bidlens.plans.profiling import DEFAULT_PROFILE_DAY, code_occurrences, store_profiles
+from bidlens.plans.profiling import DEFAULT_PROFILE_DAY, code_occurrences, profile_history_unpack, store_profiles
 from bidlens.workspace import materialize
 from bidlens.plans import sql_text as _s
 
@@ -45,6 +48,37 @@ def hub_id_candidates(spark: SparkSession, data_dir: str, min_degree: int = 50)
     return hub_keys(bid_log(spark, data_dir), min_degree)
 
 
+def unified_profiles_members(spark: SparkSession, data_dir: str, min_degree: int = 50) -> DataFrame:
+    """Members of over-merged people with the hub keys they link to, to review placeholder ids before merging."""
+    return over_merged_members(spark, bid_log(spark, data_dir), min_degree)
+
+
+def person_id_changes(spark: SparkSession, data_dir: str, day: str = "2026-03-07") -> DataFrame:
+    """People whose label changed with the log of ``day``, so that profiles stored under the old one can follow.
+
+    The old people are those of the rows requested before ``day``; the current
+    ones those of the whole log, rows without a valid request time included.
+    """
+    log = bid_log(spark, data_dir)
+    before = log.where(request_time(F.col("requestdate")) < F.lit(day).cast("timestamp"))
+    return changed_components(device_components(spark, before), device_components(spark, log))
+
+
+def person_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily profiles of all devices of a person as one history per (person, day, tag).
+
+    A device that the log lacks is a person of its own.  ``devices`` counts the
+    devices that carry the tag on that day.
+    """
+    people = materialize(spark, device_id_components(spark, data_dir), "components")
+    history = profile_history_unpack(spark, data_dir)
+    owned = history.join(people, history["row_key"] == people["user_key"], "left")
+    person = F.coalesce("component", "row_key").alias("person")
+    return owned.groupBy(person, "day", "tag").agg(
+        F.sum("weight").cast("long").alias("weight"), F.count(F.lit(1)).alias("devices")
+    )
+
+
 def _merged(spark: SparkSession, data_dir: str, occurrences: DataFrame, store_name: str, day: str) -> DataFrame:
     components = device_id_components(spark, data_dir)
     merged = materialize(spark, unified_profiles(occurrences, components), store_name)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.functions.numbers import strict_double, strict_int
+from bidlens.functions.numbers import double_or_null, int_or_null, strict_double, strict_int
 from bidlens.schema import AD_LOG_FIELDS, AD_LOG_WIDTH
 
 
@@ -30,12 +30,17 @@ def field_count(line: str = "line"):
     return F.size(_fields(line)).cast("int")
 
 
+def _complete_lines(lines: DataFrame, line: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``_f``, the fields of each line that has at least 85 of them."""
+    return lines.select(*keep, _fields(line).alias("_f")).where(F.size("_f") >= AD_LOG_WIDTH)
+
+
 def parse_log_lines(lines: DataFrame, line: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """Typed ad log (85 columns) from the lines that have at least 85 fields.
 
     Columns named in ``keep`` (such as a line id) are carried in front.
     """
-    fields = lines.select(*keep, _fields(line).alias("_f")).where(F.size("_f") >= AD_LOG_WIDTH)
+    fields = _complete_lines(lines, line, keep)
     typed = []
     for i, (name, kind) in enumerate(AD_LOG_FIELDS):
         raw = F.col("_f")[i]
@@ -48,6 +53,27 @@ def parse_log_lines(lines: DataFrame, line: str = "line", keep: Sequence[str] =
     return fields.select(*keep, *typed)
 
 
+def number_defaults(lines: DataFrame, line: str = "line") -> DataFrame:
+    """How often each numeric column of the loaded lines held no number and became 0.
+
+    One row per column: ``loaded`` lines, those with an ``empty`` field, and those
+    ``defaulted`` because other text stood there.  All columns are counted in one pass.
+    """
+    numeric = [(i, name, kind) for i, (name, kind) in enumerate(AD_LOG_FIELDS) if kind != "string"]
+    counts = [F.count(F.lit(1)).alias("loaded")]
+    for i, name, kind in numeric:
+        raw = F.col("_f")[i]
+        number = int_or_null(raw) if kind == "int" else double_or_null(raw)
+        counts.append(F.count_if(raw == "").alias(f"{name}_empty"))
+        counts.append(F.count_if((raw != "") & number.isNull()).alias(f"{name}_defaulted"))
+    per_column = [
+        F.struct(F.lit(name).alias("column_name"), "loaded", F.col(f"{name}_empty").alias("empty"),
+                 F.col(f"{name}_defaulted").alias("defaulted"))
+        for _, name, _ in numeric
+    ]
+    return _complete_lines(lines, line).agg(*counts).select(F.inline(F.array(*per_column)))
+
+
 def rejected_lines(lines: DataFrame, line: str = "line", line_id: str = "line_id") -> DataFrame:
     """``(line_id, field_count)`` of the lines ingest drops for having fewer than 85 fields."""
     counted = lines.select(F.col(line_id).alias("line_id"), field_count(line).alias("field_count"))

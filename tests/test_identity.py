@@ -6,8 +6,11 @@ import random
 
 from pyspark.sql import functions as F
 
-from bidlens.operators.identity import component_members, component_sizes, connected_components
+from bidlens.functions.times import request_time
+from bidlens.operators.identity import component_members, component_sizes, connected_components, identity_links
 from bidlens.plans import identity
+from bidlens.plans.profiling import profile_history_unpack
+from bidlens.sources.tables import bid_log
 
 
 def union_find(vertices, edges):
@@ -105,3 +108,56 @@ def test_preview_is_first_twenty_components(spark, sf0001):
     for r in preview:
         rows = sorted((m.tag, m.weight) for m in merged if m.component == r.component)
         assert r.tags == ",".join(f"{t},{w}" for t, w in rows)
+
+
+def _linked(links):
+    """Distinct other keys linked to each key, in either direction."""
+    near = {}
+    for r in links:
+        near.setdefault(r.dst, set())
+        if r.src != r.dst:
+            near.setdefault(r.src, set()).add(r.dst)
+            near[r.dst].add(r.src)
+    return near
+
+
+def test_over_merged_people_list_every_member_and_its_hubs(spark, sf001):
+    links = identity.identity_edges(spark, sf001).collect()
+    near = _linked(links)
+    people = union_find(sorted(near), [(r.src, r.dst) for r in links])
+    for min_degree in (50, 8):
+        hubs = {k for k, others in near.items() if len(others) >= min_degree}
+        merged = {people[k] for k in hubs}
+        expected = {(people[k], k, len(near[k]), tuple(sorted(near[k] & hubs))) for k in near if people[k] in merged}
+        rows = identity.unified_profiles_members(spark, sf001, min_degree).collect()
+        assert {(r.component, r.user_key, r.degree, tuple(r.hub_keys)) for r in rows} == expected
+        assert len(rows) == len(expected) and (min_degree > 8 or expected)
+
+
+def test_changed_person_ids_match_both_sets_of_people(spark, sf001):
+    day = "2026-03-07"
+    log = bid_log(spark, sf001)
+    before = identity_links(log.where(request_time(F.col("requestdate")) < F.lit(f"{day} 00:00:00").cast("timestamp"))).collect()
+    whole = identity_links(log).collect()
+    old = union_find(sorted({r.dst for r in before}), [(r.src, r.dst) for r in before])
+    now = union_find(sorted({r.dst for r in whole}), [(r.src, r.dst) for r in whole])
+    moved = {}
+    for key, person in old.items():
+        if now[key] != person:
+            moved.setdefault((person, now[key]), []).append(key)
+    rows = identity.person_id_changes(spark, sf001, day).collect()
+    assert sorted(map(tuple, rows)) == sorted((a, b, len(keys)) for (a, b), keys in moved.items())
+    assert rows and all(r.new_component < r.old_component for r in rows)
+    assert not {r.new_component for r in rows} & {r.old_component for r in rows}
+
+
+def test_person_history_sums_the_devices_of_each_person(spark, sf001):
+    people = {r.user_key: r.component for r in identity.device_id_components(spark, sf001).collect()}
+    expected = {}
+    for r in profile_history_unpack(spark, sf001).collect():
+        entry = expected.setdefault((people.get(r.row_key, r.row_key), r.day, r.tag), [0, 0])
+        entry[0] += r.weight
+        entry[1] += 1
+    rows = identity.person_profile_history(spark, sf001).collect()
+    assert {(r.person, r.day, r.tag): [r.weight, r.devices] for r in rows} == expected
+    assert len(rows) == len(expected)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from bidlens.functions.geo import with_geohash
 from bidlens.functions.numbers import strict_double, strict_int
 from bidlens.operators.funnel import MEASURES, funnel
-from bidlens.plans import geo, ingest, profiling, reports
+from bidlens.plans import clicks, geo, ingest, profiling, reports
 from bidlens.schema import AD_LOG_COLUMNS, AD_LOG_SCHEMA
 from bidlens.sources.geocode import business_areas, poi_area_counts, poi_type_counts, reply_summary
 from bidlens.operators.identity import large_star, small_star
@@ -85,6 +87,28 @@ def test_partitioned_counts_read_back(spark, odd):
     assert sum(counts.values()) == bid_log(spark, odd).count()
 
 
+def test_load_writes_a_new_log_once(spark, odd, tmp_path):
+    target = str(tmp_path / "log")
+    ingest.log_load_audit(spark, odd, target)
+    log = spark.read.parquet(target)
+    assert log.columns == AD_LOG_COLUMNS
+    assert log.where(" OR ".join(f"`{c}` IS NULL" for c in AD_LOG_COLUMNS)).count() == 0
+    rows = log.count()
+    with pytest.raises(AnalysisException):
+        ingest.log_load_audit(spark, odd, target)
+    assert spark.read.parquet(target).count() == rows > 0
+
+
+def test_lookalikes_by_hand(spark):
+    profiles = spark.createDataFrame(
+        [("s1", "a", 1), ("s1", "b", 2), ("s2", "a", 2), ("same", "a", 30), ("same", "b", 20), ("half", "a", 5), ("none", "c", 4)],
+        "user_key string, tag string, weight bigint")
+    for seed, expected in ((["s1", "s2", "no profile"], {"same": 1.0, "half": 3 / 13 ** 0.5, "none": 0.0}),
+                           ([], dict.fromkeys(["s1", "s2", "same", "half", "none"], 0.0))):
+        rows = clicks.lookalikes(spark, profiles, spark.createDataFrame([(k,) for k in seed], "clicker string")).collect()
+        assert {r.user_key: round(r.score, 9) for r in rows} == {k: round(v, 9) for k, v in expected.items()}
+
+
 def test_geohash_vectors(spark):
     pts = [(57.64911, 10.40744, "u4pruydq"), (54.0, 135.0, "z1850n2h"), (3.0, 73.0, "t8ecj4hu"),
            (0.0, 0.0, "s0000000"), (90.0, 180.0, "zzzzzzzz")]
