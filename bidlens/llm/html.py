@@ -4,7 +4,8 @@ Every block element of a page is a node that is either part of the main text or
 not.  A node's own potential is a weighted sum of what its tag, its class and id
 words, its links and its text say; parent-child potentials make neighbours
 agree.  Messages go up the tree and down again, which gives each node's exact
-marginal probability.
+marginal probability.  A marked side block, such as an advert or a comment list,
+says nothing about the element it stands in, so an article may hold many.
 
 The model is trained on pages whose markup states where the article is.  Their
 ``article`` and ``main`` tags are hidden in every other page, so the remaining
@@ -16,7 +17,7 @@ training pages lack rely on it.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from math import exp, log
 
@@ -52,26 +53,41 @@ MAIN_TAGS = {"article": 4.0, "main": 3.0}
 OTHER_TAGS = {"nav": -5.0, "footer": -5.0, "aside": -5.0, "form": -5.0, "header": -2.0, "menu": -5.0, "dialog": -5.0}
 SIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
 MAIN_WORDS = frozenset("article content entry main maincontent post story text".split())
+# Inside these, or named after them, a header holds the article's title.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 OTHER_WORDS = frozenset(
-    "ad ads adsense advert advertisement banner breadcrumb breadcrumbs byline comment comments consent cookie cookies "
-    "copyright disclaimer discussion footer form gdpr header login masthead menu meta modal nav navbar navigation "
-    "newsletter notice notification pagination pager popup promo promoted promotion recommended related replies reply "
-    "respond search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
+    "ad adblock ads adsense advert advertisement alert announcement banner breadcrumb breadcrumbs byline comment comments "
+    "complementary consent contentinfo cookie cookies copyright disclaimer discussion disqus footer form gdpr header "
+    "login masthead menu meta modal nav navbar navigation newsletter notice notices notification pagination pager popup "
+    "promo promoted promotion recommended related replies reply respond search share sharing sidebar signup social "
+    "sponsor sponsored subscribe tags toolbar widget widgets".split()
 )
+# Names written in one word, such as commentlist, cookiebar or topnav.
+OTHER_NAME = re.compile(r"(advert|comment|cookie|newsletter|sidebar|sponsor)|.*(footer|menu|nav|sidebar)$")
+# A layout that has or lacks a side block is not one, as in "has-sidebar".
+LAYOUT_WORDS = frozenset("has no with without".split())
+HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-STATED = ("tag:article", "tag:main")
+STATED = ("tag:article", "tag:main", "within-main")
+MAIN_MARKS = frozenset([*STATED, "main-word"])
+# The page's frame mixes all kinds of blocks, so it says nothing about them, nor they about it.
+FRAME = frozenset("page html head body".split())
+# Neither the frame nor elements whose text is never shown teach the model anything.
+UNTAUGHT = frozenset(f"tag:{tag}" for tag in FRAME | UNSEEN)
+# Features of blocks that are independent of the element they stand in.
+APART = frozenset(["top", "other-word", *(f"tag:{tag}" for tag in SIDE_TAGS)])
 
 
 @dataclass
 class Node:
-    """A block element: its parent's number, features and texts; ``chars`` and ``linked`` count its own text."""
+    """A block element: its parent's number and its features; ``chars`` and ``linked`` count its own text."""
 
     parent: int
     tag: str
     features: list[str]
     chars: int = 0
     linked: int = 0
-    texts: list[str] = field(default_factory=list)
+    in_article: bool = False
 
 
 class PageTree(HTMLParser):
@@ -79,7 +95,7 @@ class PageTree(HTMLParser):
 
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
-        self.nodes = [Node(-1, "page", [])]
+        self.nodes = [Node(-1, "page", ["tag:page"])]
         self.pieces: list[tuple[int, str]] = []  # (node, text); an empty text ends a block
         self.open: list[tuple[str, int]] = [("page", 0)]
         self.unseen = self.links = 0
@@ -98,18 +114,24 @@ class PageTree(HTMLParser):
         for other in CLOSES.get(tag, ()):
             self._end(other, SCOPES)
         words = {w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in NAME_WORD.findall(v)}
+        if tag in ("html", "body"):  # page-wide class words say which widgets the page has
+            words = set()
         parent = node = self.open[-1][1]
-        if tag not in INLINE or words & OTHER_WORDS:
+        above = self.nodes[parent]
+        titled = above.in_article or tag == "article" or not words.isdisjoint(ARTICLE_WORDS)
+        side_words = words - {"header"} if titled else words
+        other = words.isdisjoint(LAYOUT_WORDS) and any(w in OTHER_WORDS or OTHER_NAME.match(w) for w in side_words)
+        other = other or any(k == "hidden" or (k == "style" and v and HIDDEN_STYLE.search(v)) for k, v in attrs)
+        if tag not in INLINE or other:
             node = len(self.nodes)
-            if tag in ("html", "body"):  # page-wide class words say which widgets the page has
-                words = set()
-            features = [f"tag:{tag}"] if tag not in INLINE else []
-            features += [f"{kind}-word" for kind, known in (("main", MAIN_WORDS), ("other", OTHER_WORDS))
-                         if words & known]
-            above = self.nodes[parent]
-            if above.tag in SIDE_TAGS or {"other-word", "within-other"} & set(above.features):
-                features.append("within-other")
-            self.nodes.append(Node(parent, tag, features))
+            features = [] if tag in INLINE or (titled and tag == "header") else [f"tag:{tag}"]
+            within = above.tag in SIDE_TAGS or not {"other-word", "within-other"}.isdisjoint(above.features)
+            features += ["within-other"] if within else ["main-word"] if words & MAIN_WORDS else []
+            features += ["other-word"] if other else []
+            features += ["top"] if above.tag in FRAME else []
+            if not within and not MAIN_MARKS.isdisjoint(above.features):
+                features.append("within-main")
+            self.nodes.append(Node(parent, tag, features, in_article=titled))
             self.pieces.append((node, ""))
         self.open.append((tag, node))
         self.unseen += tag in UNSEEN
@@ -159,7 +181,7 @@ def prior_weight(feature: str) -> float:
     kind, _, name = feature.partition(":")
     if kind == "tag":
         return MAIN_TAGS.get(name, OTHER_TAGS.get(name, 0.0))
-    return {"main-word": 3.0, "other-word": -6.0, "within-other": -5.0, "links:most": -1.5, "text:3": 0.5, "text:4": 1.0,
+    return {"main-word": 3.0, "other-word": -6.0, "within-other": -5.0, "within-main": 1.5, "links:most": -1.5, "text:3": 0.5, "text:4": 1.0,
             "any": -0.5}.get(feature, 0.0)
 
 
@@ -181,17 +203,19 @@ class ContentModel:
     def marginals(self, parents: list[int], features: list[list[str]]) -> tuple[list[float], np.ndarray]:
         """Chance of each node to be main text, and the expected count of each parent-child pair of states.
 
-        Messages are log odds: up from the leaves, then down from the root.
+        Messages are log odds: up from the leaves, then down from the root.  None
+        pass between a side block (:data:`APART`) and its parent.
         """
+        joined = [n for n in range(1, len(parents)) if APART.isdisjoint(features[n])]
         (e00, e01), (e10, e11) = np.exp(self.pairs).tolist()
         belief = [sum(map(self.weight, f)) for f in features]
         sent = [0.0] * len(parents)
-        for n in range(len(parents) - 1, 0, -1):
+        for n in reversed(joined):
             odds = _bounded_exp(belief[n])
             sent[n] = log((e10 + e11 * odds) / (e00 + e01 * odds))
             belief[parents[n]] += sent[n]
         counts = [0.0] * 4
-        for n in range(1, len(parents)):
+        for n in joined:
             above, below = _bounded_exp(belief[parents[n]] - sent[n]), _bounded_exp(belief[n])
             joint = (e00, e01 * below, e10 * above, e11 * above * below)
             total = sum(joint)
@@ -204,7 +228,8 @@ def stated_labels(nodes: list[Node]) -> list[bool] | None:
     """Which nodes lie in the page's ``article`` or ``main`` and in nothing unwanted; None if it has neither."""
     inside: list[bool] = []
     for node in nodes:
-        unwanted = node.tag in OTHER_TAGS or {"other-word", "within-other"} & set(node.features)
+        unwanted = f"tag:{node.tag}" in node.features and node.tag in OTHER_TAGS
+        unwanted = unwanted or not {"other-word", "within-other"}.isdisjoint(node.features)
         inside.append(not unwanted and (node.tag in MAIN_TAGS or (node.parent >= 0 and inside[node.parent])))
     return inside if any(inside) else None
 
@@ -227,13 +252,14 @@ def fit_content_model(pages: list[str], epochs: int = 12, rate: float = 0.1, pul
             found, counts = model.marginals(parents, features)
             for chance, label, own in zip(found, labels, features):
                 error = label - chance
-                if abs(error) > 0.01:
+                if abs(error) > 0.01 and UNTAUGHT.isdisjoint(own):
                     for feature in own:
                         weight = model.weight(feature)
                         model.weights[feature] = weight + step * (error - pull * (weight - prior_weight(feature)))
             truth = np.zeros((2, 2))
-            for parent, label in zip(parents[1:], labels[1:]):
-                truth[int(labels[parent]), int(label)] += 1
+            for parent, label, own in zip(parents[1:], labels[1:], features[1:]):
+                if APART.isdisjoint(own):
+                    truth[int(labels[parent]), int(label)] += 1
             model.pairs = model.pairs + step * ((truth - counts) / len(parents) - pull * (model.pairs - start))
     return model
 

@@ -83,16 +83,18 @@ def test_toxic_spans_are_offsets_of_the_offending_words():
 
 def test_tree_marginals_match_enumeration():
     model = ContentModel({"a": 0.7, "b": -1.1, "c": 0.2}, np.array([[0.5, -0.3], [-0.9, 1.2]]))
-    parents, features = [-1, 0, 0, 1, 1], [["a"], ["b"], ["c"], ["a", "c"], ["b"]]
+    # The last node is a side block: independent of its parent.
+    parents, features = [-1, 0, 0, 1, 1], [["a"], ["b"], ["c"], ["a", "c"], ["b", "other-word"]]
+    model.weights["other-word"] = 0.4
     own = [sum(model.weights[f] for f in fs) for fs in features]
     weight, on, counts = 0.0, np.zeros(5), np.zeros((2, 2))
     for number in range(32):
         states = [(number >> n) & 1 for n in range(5)]
         score = np.exp(sum(o * s for o, s in zip(own, states))
-                       + sum(model.pairs[states[parents[n]], states[n]] for n in range(1, 5)))
+                       + sum(model.pairs[states[parents[n]], states[n]] for n in range(1, 4)))
         weight += score
         on += score * np.array(states)
-        for n in range(1, 5):
+        for n in range(1, 4):
             counts[states[parents[n]], states[n]] += score
     found, pairs = model.marginals(parents, features)
     assert np.allclose(found, on / weight)
@@ -112,6 +114,36 @@ def test_main_text_leaves_out_the_rest_of_the_page():
     assert main_text(layout, model) == "Head One & two. Three Four"
 
 
+LONG = "A long sentence with many words in it, about the weather and the people here."
+# Made-up pages of several layouts, each with the main text it holds.
+LAYOUTS = [
+    (f"<p>{LONG}</p><div class=newsletter-signup>Sign up</div><div class=related><a href=1>More</a></div>"
+     f"<div class=share>Share</div><p>End.</p>", f"Head {LONG} End."),
+    (f"<p>{LONG}</p><table><tr><th>Year</th><td>1</td></tr></table><ul><li>See the <a href=1>source</a></li></ul>"
+     f"<figure><figcaption>Seen here</figcaption></figure><p hidden>Draft</p>", f"Head {LONG} Year 1 See the source Seen here"),
+    (f"<p>{LONG}</p><div class=commentlist><p>{LONG}</p></div><aside>{LONG}</aside>", f"Head {LONG}"),
+]
+FRAMES = [
+    "<nav><a href=1>Home</a></nav><article><header><h1>Head</h1></header>{}</article><footer>Terms</footer>",
+    "<div id=topnav><a href=1>Home</a></div><div class='content has-sidebar'><h1>Head</h1>{}</div><div class=sidebar>Side</div>",
+    "<div role=banner>Site</div><h1>Head</h1>{}<div role=contentinfo>Terms</div>",
+]
+
+
+@pytest.mark.parametrize("frame", FRAMES)
+def test_main_text_of_other_layouts(frame):
+    model = fit_content_model([PAGE] * 20)
+    for inside, expected in LAYOUTS:
+        assert main_text(frame.format(inside), model) == expected
+
+
+def test_list_of_links_belongs_to_an_article_but_is_a_menu_elsewhere():
+    model = fit_content_model([PAGE] * 20)
+    links = "<ul><li><a href=1>Rivers</a></li><li><a href=2>Lakes</a></li></ul>"
+    assert main_text(f"<article><p>{LONG}</p>{links}</article>", model) == f"{LONG} Rivers Lakes"
+    assert main_text(f"{links}<article><p>{LONG}</p></article>", model) == LONG
+
+
 def test_page_texts_of_odd_rows(spark):
     rows = [(1, None, None, "x"), (2, "u", "", "x"), (3, "u", PAGE, "x"), (3, "u", PAGE, "x"), (None, "u", "<p", "x"),
             (4, "u", "<div>" * 3000 + "deep", "x"), (5, "u", "</p></div>text without any tags &#0; &bogus;", "x")]
