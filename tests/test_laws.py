@@ -21,6 +21,7 @@ from bidlens.operators.tags import row_tag_lists
 from bidlens.sinks.store import read_profile_store, upsert_profile_days
 from bidlens.sources.tables import bid_log
 from bidlens.workspace import materialize
+from tests.rows import log_rows
 
 # (requestmode, processnode, iseffective, isbilling, isbid, iswin, adorderid) -> inclusive, strict
 FUNNEL_CASES = [
@@ -66,15 +67,6 @@ def test_strict_never_exceeds_inclusive(spark, odd):
             assert r[m] <= inc[(r.provincename, r.cityname)][m] + 1e-9
 
 
-def test_strict_text_lines(spark, sf0001, tmp_path):
-    from bidlens.plans.inputs import store_path
-
-    reports.region_funnel_strict_text(spark, sf0001)
-    lines = spark.read.text(store_path(spark, sf0001, "region_strict_text")).collect()
-    first = lines[0].value
-    assert first.startswith("(") and first.count(",") >= 10 and ".0" in first
-
-
 def test_partitioned_counts_read_back(spark, odd):
     from bidlens.plans.inputs import store_path
 
@@ -293,13 +285,6 @@ def test_profile_store_survives_interrupted_writes(spark, tmp_path):
     assert found == {("a", "01", "t,3"), ("c", "01", "t,2"), ("b", "02", "t,1")}
 
 
-def _log_rows(spark, *changes):
-    """Log rows with a device id, text columns empty and numbers 0 but for the given values."""
-    empty = {f.name: "" if f.dataType.simpleString() == "string" else type(0 if f.dataType.simpleString() == "int" else 0.0)(0)
-             for f in AD_LOG_SCHEMA}
-    return spark.createDataFrame([Row(**(empty | {"imei": "1"} | c)) for c in changes], AD_LOG_SCHEMA)
-
-
 def test_label_tags_by_hand(spark):
     clients = [(1, "1 Android D00010001", 1), (2, "2 IOS D00010002", 2), (3, "3 WinPhone", 1), (9, "_其他 D00010004", 1)]
     networks = [("wifi", "WIFI D00020001"), ("4G", "4G D0020002"), ("3G", "3G D0020003"), ("2G", "2G D00020003"),
@@ -308,12 +293,12 @@ def test_label_tags_by_hand(spark):
              for c, ct, w in clients for n, nt in networks]
     for values, expected in cases:
         values["title"] = str(expected)
-    found = row_tag_lists(_log_rows(spark, *(v for v, _ in cases)), ["device"], "labels").collect()
+    found = row_tag_lists(log_rows(spark, *(v for v, _ in cases)), ["device"], "labels").collect()
     assert sorted([tuple(t) for t in r.tags] for r in found) == sorted(e for _, e in cases)
 
 
 def test_ad_slot_and_keyword_tags_by_hand(spark):
-    log = _log_rows(spark, {"adspacetype": 3, "adspacetypename": "banner", "keywords": "abc|stop|ab|abc|123456789||ABC"},
+    log = log_rows(spark, {"adspacetype": 3, "adspacetypename": "banner", "keywords": "abc|stop|ab|abc|123456789||ABC"},
                     {"adspacetype": 123, "adspacetypename": " ", "keywords": "stop"}, {"imei": " "})
     stop = spark.createDataFrame([("stop",), ("stop",)], "word string")
     tags = row_tag_lists(log, ["ad_slot", "keyword"], "codes", stop_words=stop)

@@ -14,6 +14,7 @@ from bidlens.streaming.funnel import latest_published, start_hourly_windows, sta
 from bidlens.streaming.profiles import read_streaming_profiles, start_streaming_profiles
 from bidlens.streaming.sources import log_stream
 from tests.compare import normalise
+from tests.rows import log_rows
 
 
 def _split_log(spark, data_dir, parts):
@@ -66,14 +67,21 @@ def test_streaming_profiles_equal_batch_profiles(spark, odd):
     assert normalise(got.select("user_key", "tag", "weight").collect()) == normalise(want.collect())
 
 
-def test_hourly_windows_only_emit_closed_windows(spark, sf0001):
+def test_hourly_windows_close_behind_the_watermark(spark):
     root = tempfile.mkdtemp(prefix="bidlens-windows-")
-    out, ck = os.path.join(root, "w"), os.path.join(root, "ck")
-    source = os.path.join(sf0001, "bid_log.parquet")
-    start_hourly_windows(log_stream(spark, source), out, ck, "2 hours").awaitTermination()
-    rows = spark.read.parquet(out).collect()
-    assert rows, "closed windows are expected once the watermark passes them"
-    for r in rows:
-        assert (r.window_end - r.window_start).total_seconds() == 3600
-    latest_end = max(r.window_end for r in rows)
-    assert all(r.window_start < latest_end for r in rows)
+    landing, out, ck = (os.path.join(root, name) for name in ("landing", "windows", "ck"))
+    request = {"requestmode": 1, "processnode": 3, "provincename": "P"}
+    arrivals = [
+        [("2026-03-02 10:05:00", 1), ("2026-03-02 10:59:59", 1), ("2026-03-02 10:30:00", 2), ("", 1)],
+        [("2026-03-02 13:10:00", 1)],
+        [("2026-03-02 10:10:00", 1), ("2026-03-02 13:20:00", 1)],  # the first one is three hours late
+        [("2026-03-02 18:00:00", 1)],
+    ]
+    for rows in arrivals:
+        made = log_rows(spark, *(request | {"requestdate": t, "requestmode": m, "iseffective": 1} for t, m in rows))
+        made.coalesce(1).write.mode("append").parquet(landing)
+        start_hourly_windows(log_stream(spark, landing), out, ck, "2 hours").awaitTermination()
+    found = spark.read.parquet(out).orderBy("window_start").collect()
+    assert [(str(r.window_start), str(r.window_end), r.provincename) for r in found] == [
+        ("2026-03-02 10:00:00", "2026-03-02 11:00:00", "P"), ("2026-03-02 13:00:00", "2026-03-02 14:00:00", "P")]
+    assert [(r.raw_requests, r.ad_requests, r.impressions, r.clicks) for r in found] == [(2, 2, 1, 0), (2, 2, 0, 0)]
