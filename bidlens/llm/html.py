@@ -67,6 +67,7 @@ OTHER_NAME = re.compile(r"(advert|comment|cookie|newsletter|sidebar|sponsor)|.*(
 # A layout that has or lacks a side block is not one, as in "has-sidebar".
 LAYOUT_WORDS = frozenset("has no with without".split())
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 STATED = ("tag:article", "tag:main", "within-main")
 MAIN_MARKS = frozenset([*STATED, "main-word"])
@@ -99,7 +100,9 @@ class PageTree(HTMLParser):
         self.pieces: list[tuple[int, str]] = []  # (node, text); an empty text ends a block
         self.open: list[tuple[str, int]] = [("page", 0)]
         self.unseen = self.links = 0
-        self.feed(page)
+        # A tag that the page's end cuts off is no text; many of them would take the parser quadratic time.
+        cut_off = UNFINISHED.search(page, page.rfind(">") + 1)
+        self.feed(page[: cut_off.start()] if cut_off else page)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -162,6 +165,10 @@ class PageTree(HTMLParser):
             self.nodes[node].chars += size
             self.nodes[node].linked += size if self.links else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![...>`` is a comment in HTML, whatever it holds; the inherited reader fails on unknown kinds."""
+        return self.parse_bogus_comment(i, report)
+
     def described(self) -> list[list[str]]:
         """Features of every node, its text and links included."""
         chars, linked = [n.chars for n in self.nodes], [n.linked for n in self.nodes]

@@ -137,6 +137,14 @@ def test_main_text_of_other_layouts(frame):
         assert main_text(frame.format(inside), model) == expected
 
 
+def test_malformed_markup_is_skipped():
+    # Deliberately corrupted pages, made up for the test.
+    model = fit_content_model([PAGE] * 20)
+    for broken in ("<![x[ y>", "<![if !IE]>", "<![>", "<!- x>", "<?php x ?>", "</ x>"):
+        assert main_text(f"<article><p>{LONG}{broken}</p></article>", model) == LONG
+    assert main_text(f"<article><p>{LONG}</p>" + "<a " * 100_000, model) == LONG
+
+
 def test_list_of_links_belongs_to_an_article_but_is_a_menu_elsewhere():
     model = fit_content_model([PAGE] * 20)
     links = "<ul><li><a href=1>Rivers</a></li><li><a href=2>Lakes</a></li></ul>"
