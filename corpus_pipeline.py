@@ -32,7 +32,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group.
+
+    Rows that repeat an id stay or go together; rows without an id stay.
+    """
     groups = near_duplicates(spark, docs, shingle_words=3, max_bits=2)
     return _without(docs, materialize(spark, groups.where(F.col("component_id") != F.col("doc_id")), "duplicates"))
 
