@@ -6,6 +6,9 @@ words, its links and its text say; parent-child potentials make neighbours
 agree.  Messages go up the tree and down again, which gives each node's exact
 marginal probability.  A marked side block, such as an advert or a comment list,
 says nothing about the element it stands in, so an article may hold many.
+Headings and an article's sections are often named after their topic, so a side
+word there, as in ``<section id="discussion">``, is weak evidence that the text
+below outweighs.  A form around the page's article says nothing at all.
 
 The model is trained on pages whose markup states where the article is.  Their
 ``article`` and ``main`` tags are hidden in every other page, so the remaining
@@ -17,6 +20,7 @@ training pages lack rely on it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from math import exp, log
@@ -52,6 +56,7 @@ SCOPES = frozenset("ul ol dl table".split())
 MAIN_TAGS = {"article": 4.0, "main": 3.0}
 OTHER_TAGS = {"nav": -5.0, "footer": -5.0, "aside": -5.0, "form": -5.0, "header": -2.0, "menu": -5.0, "dialog": -5.0}
 SIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MAIN_WORDS = frozenset("article content entry main maincontent post story text".split())
 # Inside these, or named after them, a header holds the article's title.
 ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -64,6 +69,10 @@ OTHER_WORDS = frozenset(
 )
 # Names written in one word, such as commentlist, cookiebar or topnav.
 OTHER_NAME = re.compile(r"(advert|comment|cookie|newsletter|sidebar|sponsor)|.*(footer|menu|nav|sidebar)$")
+# Side words that an article's section may well be about.
+TOPIC_WORDS = frozenset("cookie cookies discussion menu navigation related respond search sharing social".split())
+# Readers' comments are prose like the article's, so only their name tells them apart.
+COMMENTS_NAME = re.compile(r"comment(?!ar|at)|disqus$|repl(y|ies)$")
 # A layout that has or lacks a side block is not one, as in "has-sidebar".
 LAYOUT_WORDS = frozenset("has no with without".split())
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
@@ -75,13 +84,21 @@ MAIN_MARKS = frozenset([*STATED, "main-word"])
 FRAME = frozenset("page html head body".split())
 # Neither the frame nor elements whose text is never shown teach the model anything.
 UNTAUGHT = frozenset(f"tag:{tag}" for tag in FRAME | UNSEEN)
+# Unlinked characters below a section that outweigh a side word which may be its topic, and any other;
+# share buttons and search fields have fewer than the first, sign-up boxes and adverts fewer than the second.
+TOPIC_CHARS = 60
+OTHER_CHARS = 300
 # Features of blocks that are independent of the element they stand in.
 APART = frozenset(["top", "other-word", *(f"tag:{tag}" for tag in SIDE_TAGS)])
 
 
 @dataclass
 class Node:
-    """A block element: its parent's number and its features; ``chars`` and ``linked`` count its own text."""
+    """A block element: its parent's number and its features; ``chars`` and ``linked`` count its own text.
+
+    ``side`` says that its attributes mark a side block.  So many unlinked
+    characters below it as ``outweighed`` says make that void; 0 if none do.
+    """
 
     parent: int
     tag: str
@@ -89,6 +106,10 @@ class Node:
     chars: int = 0
     linked: int = 0
     in_article: bool = False
+    main_word: bool = False
+    side: bool = False
+    outweighed: int = 0
+    in_topic: bool = False
 
 
 class PageTree(HTMLParser):
@@ -104,6 +125,9 @@ class PageTree(HTMLParser):
         cut_off = UNFINISHED.search(page, page.rfind(">") + 1)
         self.feed(page[: cut_off.start()] if cut_off else page)
         self.close()
+        self._weigh_side_words()
+        self._unwrap_forms()
+        self._describe_places()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -123,18 +147,25 @@ class PageTree(HTMLParser):
         above = self.nodes[parent]
         titled = above.in_article or tag == "article" or not words.isdisjoint(ARTICLE_WORDS)
         side_words = words - {"header"} if titled else words
-        other = words.isdisjoint(LAYOUT_WORDS) and any(w in OTHER_WORDS or OTHER_NAME.match(w) for w in side_words)
-        other = other or any(k == "hidden" or (k == "style" and v and HIDDEN_STYLE.search(v)) for k, v in attrs)
-        if tag not in INLINE or other:
+        named = words.isdisjoint(LAYOUT_WORDS) and any(w in OTHER_WORDS or OTHER_NAME.match(w) for w in side_words)
+        hidden = any(k == "hidden" or (k == "style" and v and HIDDEN_STYLE.search(v)) for k, v in attrs)
+        if tag not in INLINE or named or hidden:
             node = len(self.nodes)
-            features = [] if tag in INLINE or (titled and tag == "header") else [f"tag:{tag}"]
-            within = above.tag in SIDE_TAGS or not {"other-word", "within-other"}.isdisjoint(above.features)
-            features += ["within-other"] if within else ["main-word"] if words & MAIN_WORDS else []
-            features += ["other-word"] if other else []
-            features += ["top"] if above.tag in FRAME else []
-            if not within and not MAIN_MARKS.isdisjoint(above.features):
-                features.append("within-main")
-            self.nodes.append(Node(parent, tag, features, in_article=titled))
+            section = above.in_article and (tag == "section" or (tag == "div" and "section" in words))
+            outweighed = 0
+            if named and not hidden and section and not any(map(COMMENTS_NAME.match, words)):
+                rest = side_words - TOPIC_WORDS
+                sure = any(w in OTHER_WORDS or OTHER_NAME.match(w) for w in rest)
+                outweighed = OTHER_CHARS if sure else TOPIC_CHARS
+            elif named and not hidden and tag in HEADINGS:
+                outweighed = 1
+            # An article within such a section is a comment on the article around it.
+            comment = tag == "article" and above.in_topic
+            self.nodes.append(Node(
+                parent, tag, [], in_article=titled, main_word=not words.isdisjoint(MAIN_WORDS),
+                side=named or hidden or comment, outweighed=outweighed,
+                in_topic=above.in_topic or (section and outweighed > 0),
+            ))
             self.pieces.append((node, ""))
         self.open.append((tag, node))
         self.unseen += tag in UNSEEN
@@ -169,6 +200,62 @@ class PageTree(HTMLParser):
         """``<![...>`` is a comment in HTML, whatever it holds; the inherited reader fails on unknown kinds."""
         return self.parse_bogus_comment(i, report)
 
+    def _weigh_side_words(self) -> None:
+        """Drop the side words of sections that hold enough text, and of headings that introduce text."""
+        if not any(node.outweighed for node in self.nodes):
+            return
+        plain = [n.chars - n.linked for n in self.nodes]  # without the text of side blocks
+        linked = [n.linked for n in self.nodes]
+        # Whether blocks are text, for those between a place and the next heading.
+        introduced: list[list[bool]] = [[] for _ in self.nodes]
+        for number in range(len(self.nodes) - 1, 0, -1):
+            node = self.nodes[number]
+            after = introduced[node.parent]
+            if node.outweighed:
+                node.side = bool(after) and not any(after) if node.tag in HEADINGS else plain[number] < node.outweighed
+            apart = node.side or node.tag in SIDE_TAGS
+            if node.tag in HEADINGS:
+                after.clear()
+            elif apart or plain[number] + linked[number]:
+                after.append(not apart and plain[number] >= linked[number])
+            if not apart:
+                plain[node.parent] += plain[number]
+                linked[node.parent] += linked[number]
+
+    def _unwrap_forms(self) -> None:
+        """Read a form that encloses the page's article as part of the element it stands in."""
+        if all(node.tag != "form" for node in self.nodes):
+            return
+        last, plain = list(range(len(self.nodes))), [n.chars - n.linked for n in self.nodes]
+        prose = [n >= TOPIC_CHARS for n in plain]
+        for number in range(len(self.nodes) - 1, 0, -1):
+            parent = self.nodes[number].parent
+            last[parent] = max(last[parent], last[number])
+            plain[parent] += plain[number]
+            prose[parent] = prose[parent] or prose[number]
+        stated = [n for n, node in enumerate(self.nodes) if node.tag in MAIN_TAGS]
+        final = stated[-1] if stated else 0
+        ended = min((last[n] for n in stated), default=len(self.nodes))
+        for number, node in enumerate(self.nodes):
+            if node.tag == "form":
+                inside = bisect_right(stated, last[number]) > bisect_right(stated, number)
+                elsewhere = final > last[number] or ended < number
+                if inside or (not elsewhere and prose[number] and 2 * plain[number] > plain[0]):
+                    node.tag, node.side = self.nodes[node.parent].tag, False
+
+    def _describe_places(self) -> None:
+        """Features that a node has by its tag, its names and the elements around it."""
+        for node in self.nodes[1:]:
+            above = self.nodes[node.parent]
+            within = above.tag in SIDE_TAGS or not {"other-word", "within-other"}.isdisjoint(above.features)
+            features = [] if node.tag in INLINE or (node.in_article and node.tag == "header") else [f"tag:{node.tag}"]
+            features += ["within-other"] if within else ["main-word"] if node.main_word else []
+            features += ["other-word"] if node.side else []
+            features += ["top"] if above.tag in FRAME else []
+            if not within and not MAIN_MARKS.isdisjoint(above.features):
+                features.append("within-main")
+            node.features = features
+
     def described(self) -> list[list[str]]:
         """Features of every node, its text and links included."""
         chars, linked = [n.chars for n in self.nodes], [n.linked for n in self.nodes]

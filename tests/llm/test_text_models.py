@@ -137,6 +137,36 @@ def test_main_text_of_other_layouts(frame):
         assert main_text(frame.format(inside), model) == expected
 
 
+# Made-up pages whose side words name the topic, or whose form holds the whole page.
+TOPICS = [
+    (f'<article><h1>Head</h1><section id="discussion"><h2>Discussion</h2><p>{LONG}</p><p>So be it.</p></section></article>',
+     f"Head Discussion {LONG} So be it."),
+    (f'<article><h1>Head</h1><h2 id="search-methods">Search methods</h2><p>{LONG}</p></article>',
+     f"Head Search methods {LONG}"),
+    (f'<form id="form1"><nav><a href=1>Home</a></nav><article><h1>Head</h1><p>{LONG}</p></article></form>', f"Head {LONG}"),
+    (f'<form id="form1"><div id=header>Site</div><h1>Head</h1><p>{LONG}</p><div class=sidebar>Side</div></form>',
+     f"Head {LONG}"),
+]
+
+
+@pytest.mark.parametrize("page, expected", TOPICS)
+def test_text_outweighs_side_words_that_name_its_topic(page, expected):
+    assert main_text(page, fit_content_model([PAGE] * 20)) == expected
+
+
+@pytest.mark.parametrize("block", [
+    f"<section id=discussion><h2>Discussion</h2><article><p>{LONG}</p></article></section>",
+    f"<section id=comments><h2>Comments</h2><p>{LONG}</p></section>",
+    "<section class=related><h2>Related</h2><ul><li><a href=1>A page about the weather</a></li></ul></section>",
+    f"<section class=newsletter><h2>News</h2><p>{LONG}</p></section>",
+    f"<h2 id=comments>Comments</h2><div class=commentlist><p>{LONG}</p></div>",
+    f"<form id=signup><p>{LONG}</p></form>",
+])
+def test_side_blocks_of_an_article_stay_out(block):
+    page = f"<article><h1>Head</h1><p>{LONG}</p><p>{LONG}</p>{block}</article>"
+    assert main_text(page, fit_content_model([PAGE] * 20)) == f"Head {LONG} {LONG}"
+
+
 def test_malformed_markup_is_skipped():
     # Deliberately corrupted pages, made up for the test.
     model = fit_content_model([PAGE] * 20)
