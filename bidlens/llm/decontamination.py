@@ -4,6 +4,8 @@ The index stores, for every word that occurs in a benchmark, each document and
 position it has in the training texts.  A passage is looked up from its rarest
 words: their position lists, shifted by the words' places in the passage, must
 meet on one alignment.  Only those alignments are compared word by word.
+Passages with words inserted or reordered are looked up alike: their rarest
+words must stand near each other, then the text around them must hold the rest.
 
 Everything runs as built-in expressions.  Frequent words are stored but never
 joined unless a passage has nothing rarer.
@@ -24,6 +26,10 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 13
 # Rarest words of a window whose positions must agree before its text is compared.
 ANCHORS = 2
+# The same for a whole passage in any order, where fewer places are excluded by each word.
+NEAR_ANCHORS = 4
+# A passage in any order may stretch over so many times its own words.
+NEAR_SPREAD = 2
 
 
 def lower_ascii(text: Column) -> Column:
@@ -114,31 +120,80 @@ def phrase_matches(
     return compared.select("doc", "item", (F.col("shift") + F.col("at")).alias("start"), "length")
 
 
-def proximity_matches(index: DataFrame, items: DataFrame, reach: int) -> DataFrame:
+def near_anchors(items: DataFrame, counts: DataFrame, reach: Column) -> DataFrame:
+    """``(item, reach, word, mark, all_marks)``: the rarest distinct words of each item, each with a bit of its own.
+
+    Items with a word that never occurs are left out.  ``reach`` is computed from ``words``.
+    """
+    asked = items.select("item", reach.cast("int").alias("reach"), F.array_distinct("words").alias("words"))
+    placed = asked.select("item", "reach", F.size("words").alias("size"), F.explode("words").alias("word"))
+    window = Window.partitionBy("item")
+    placed = placed.join(counts, "word").withColumn("present", F.count(F.lit(1)).over(window))
+    rank = F.row_number().over(window.orderBy("count", "word"))
+    rarest = placed.where(F.col("present") == F.col("size")).withColumn("rank", rank).where(F.col("rank") <= NEAR_ANCHORS)
+    return rarest.select(
+        "item", "reach", "word", F.pow(F.lit(2), F.col("rank") - 1).cast("int").alias("mark"),
+        (F.pow(F.lit(2), F.least("size", F.lit(NEAR_ANCHORS))) - 1).cast("int").alias("all_marks"),
+    )
+
+
+def proximity_matches(
+    spark: SparkSession, docs: DataFrame, index: DataFrame, items: DataFrame, reach: Column
+) -> DataFrame:
     """``(doc, item, start, end)``: stretches of at most ``reach`` words that hold all distinct words of an item.
 
     ``start`` is the first word's position, ``end`` the last one's; order does
-    not matter.  Meant for items of a few words.
+    not matter.  ``reach`` may depend on the item's ``words``.
     """
-    asked = items.select("item", F.array_distinct("words").alias("words"))
-    asked = asked.select("item", F.size("words").alias("needed"), F.explode("words").alias("word"))
-    after = Window.partitionBy("doc", "item").orderBy("pos").rangeBetween(0, reach - 1)
-    near = index.join(asked, "word").select(
-        "doc", "item", "needed", F.col("pos").alias("start"),
-        F.collect_set("word").over(after).alias("met"), F.max("pos").over(after).alias("end"),
+    counts = index.where(F.col("word").isNotNull()).groupBy("word").count()
+    anchors = materialize(spark, near_anchors(items, counts, reach), "near-anchors")
+    # Every stretch lies in two neighbouring parts of ``reach`` words, and starts in the first.
+    part = F.floor(F.col("pos") / F.col("reach")).cast("int")
+    near = (
+        index.join(anchors, "word")
+        .select("doc", "item", "reach", "mark", "all_marks", F.explode(F.array(part, part - 1)).alias("part"))
+        .where(F.col("part") >= 0)
+        .groupBy("doc", "item", "reach", "all_marks", "part").agg(F.bit_or("mark").alias("met"))
+        .where(F.col("met") == F.col("all_marks"))
+    )
+    places = near.groupBy(F.col("doc").alias("known")).agg(F.collect_list(F.struct("item", "reach", "part")).alias("places"))
+    places = materialize(spark, places, "near-places")
+    texts = docs.select(document_key().alias("doc"), "text").join(places, F.col("doc") == F.col("known"))
+    around = texts.select("doc", "places", word_array(F.col("text")).alias("text_words")).select(
+        "doc",
+        F.explode(F.transform("places", lambda p: F.struct(
+            p["item"].alias("item"), p["reach"].alias("reach"), (p["part"] * p["reach"]).alias("first"),
+            F.slice("text_words", p["part"] * p["reach"] + 1, p["reach"] * 2).alias("there"),
+        ))).alias("place"),
+    ).select("doc", "place.*")
+    asked = items.select("item", F.array_distinct("words").alias("asked"))
+
+    def holds_all(words: Column) -> Column:
+        return F.size(F.array_intersect("asked", words)) == F.size("asked")
+
+    found = around.join(asked, "item").where(holds_all(F.col("there"))).select(
+        "doc", "item", "first", "reach", "there", "asked",
+        F.explode(F.filter(
+            F.sequence(F.lit(0), F.least(F.size("there"), F.col("reach")) - 1),
+            lambda at: F.array_contains("asked", F.get("there", at)) & holds_all(F.slice("there", at + 1, F.col("reach"))),
+        )).alias("at"),
     )
-    return near.where(F.size("met") == F.col("needed")).select("doc", "item", "start", "end")
+    stretch = F.sequence(F.col("at"), F.least(F.col("at") + F.col("reach"), F.size("there")) - 1)
+    last = F.array_max(F.filter(stretch, lambda at: F.array_contains("asked", F.get("there", at))))
+    return found.select("doc", "item", (F.col("first") + F.col("at")).alias("start"), (F.col("first") + last).alias("end"))
 
 
 def contamination(
     spark: SparkSession, docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
-    """``(doc_id, n_words, n_hit, items)`` for every row of ``docs`` (``doc_id``, ``text``).
+    """``(doc_id, n_words, n_hit, items, near_items)`` for every row of ``docs`` (``doc_id``, ``text``).
 
     A document word is hit when it lies in an occurrence of any run of
     ``window_words`` consecutive words of a ``benchmark`` text (``item_id``,
     ``text``); a shorter text counts as one run.  ``items`` are the ids of the
-    occurring items, as sorted strings.  Null and wordless texts have no words
+    occurring items, as sorted strings.  ``near_items`` are those of the items
+    whose words all stand, in any order, within :data:`NEAR_SPREAD` times as many
+    words; they do not count as hits.  Null and wordless texts have no words
     and are never hit; items without words or id are ignored.  Repeated rows are
     kept and judged alike; other columns are ignored.
     """
@@ -158,10 +213,15 @@ def contamination(
         F.size(F.array_distinct(positions)).alias("n_hit"), F.array_sort(F.collect_set("item.item_id")).alias("items")
     )
     by_doc = materialize(spark, by_doc, "contaminated")
+    near = proximity_matches(spark, docs, index, items, F.size("words") * NEAR_SPREAD)
+    near = near.groupBy(F.col("doc").alias("near_doc")).agg(F.array_sort(F.collect_set("item.item_id")).alias("near_items"))
+    near = materialize(spark, near, "near-items")
     ends = index.where(F.col("word").isNull())
-    return ends.join(by_doc, F.col("doc") == F.col("hit_doc"), "left").select(
+    found = ends.join(by_doc, F.col("doc") == F.col("hit_doc"), "left").join(near, F.col("doc") == F.col("near_doc"), "left")
+    return found.select(
         F.col("doc.doc_id").alias("doc_id"),
         F.col("pos").cast("long").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"),
     )

@@ -97,11 +97,12 @@ def contaminated() -> Column:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark passages in every document."""
+    """Benchmark passages in every document; ``near_items`` also names those with words inserted or reordered."""
     found = contamination(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contaminated().alias("contaminated"),
+        F.array_join("near_items", ",").alias("near_items"),
     )
 
 
