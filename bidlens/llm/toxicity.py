@@ -216,8 +216,8 @@ def toxic_spans(text: str, found: np.ndarray, least: float = 0.5) -> list[tuple[
     return spans
 
 
-def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(doc_id, score, spans)`` for every row of ``docs`` (``doc_id``, ``text``).
+def toxicity(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(doc_id, score, spans)`` and the columns ``keep`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``score`` is the chance that the text is toxic; ``spans`` are the offending
     places as ``(start, end, score)`` in code points.  The field is fitted on a
@@ -253,5 +253,5 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             flush()
             yield pd.DataFrame({"score": pd.Series(scores, dtype="float64"), "spans": pd.Series(spans, dtype=object)})
 
-    tagged = spread(docs.select("doc_id", "text")).select("doc_id", tag("text").alias("tagged"))
-    return tagged.select("doc_id", "tagged.score", "tagged.spans")
+    rows = spread(docs.select("doc_id", "text", *(c for c in keep if c != "text")))
+    return rows.select("doc_id", tag("text").alias("tagged"), *keep).select("doc_id", "tagged.score", "tagged.spans", *keep)

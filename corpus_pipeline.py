@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bidlens.llm import queries
 from bidlens.llm.decontamination import contamination
+from bidlens.llm.samples import document_key
 from bidlens.llm.secrets import find_secrets, redacted
 from bidlens.llm.simhash import near_duplicates
 from bidlens.llm.toxicity import toxicity
@@ -21,29 +22,41 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``rejected``; rows with a null id stay."""
-    return docs.select(*COLUMNS).join(rejected.select("doc_id"), "doc_id", "left_anti")
+    """``docs`` without the documents whose :func:`document_key` is a ``key`` of ``rejected``."""
+    keyed = docs.select(*COLUMNS, document_key().alias("key"))
+    return keyed.join(rejected.select("key"), "key", "left_anti").select(*COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are not toxic, by a model fitted on the folder's ``labels``."""
-    scored = toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return _without(docs, materialize(spark, scored.where(F.col("score") >= queries.TOXIC_SCORE), "toxic"))
+    scored = toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), keep=COLUMNS[1:])
+    return scored.where(F.col("score") < queries.TOXIC_SCORE).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
+    """The document with the smallest id of each near-duplicate group; one without an id only if none has any.
 
-    Rows that repeat an id stay or go together; rows without an id stay.
+    Of rows that repeat both id and text, one stays.
     """
-    groups = near_duplicates(spark, docs, shingle_words=3, max_bits=2)
-    return _without(docs, materialize(spark, groups.where(F.col("component_id") != F.col("doc_id")), "duplicates"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), document_key().alias("key"))
+    groups = near_duplicates(spark, docs.select(place.alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    counted = groups.groupBy("doc_id", "component_id").count()
+    # Most documents are kept as they are: only the others are listed.
+    listed = counted.where((F.col("component_id") != F.col("doc_id")) | (F.col("count") > 1)).select(
+        "doc_id.key", (F.col("component_id") == F.col("doc_id")).alias("first")
+    )
+    listed = materialize(spark, listed, "duplicates")
+    repeated = docs.select(*COLUMNS, document_key().alias("key")).join(listed.where("first"), "key", "left_semi")
+    once = repeated.groupBy("key").agg(F.min(F.struct(*COLUMNS)).alias("row")).select("row.*")
+    return _without(docs, listed).unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which benchmark passages make up less than a twentieth."""
-    found = contamination(spark, docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return _without(docs, materialize(spark, found.where(queries.contaminated()), "contaminated-ids"))
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    found = contamination(spark, keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    rejected = found.where(queries.contaminated()).select(F.col("doc_id").alias("key"))
+    return _without(docs, materialize(spark, rejected, "contaminated-ids"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -172,6 +172,27 @@ def test_pipeline_keeps_what_it_should(spark, sf001):
     assert mixed.count() > 0
 
 
+def test_pipeline_judges_rows_with_missing_and_repeated_ids(spark, sf001, tmp_path):
+    def table(*rows):
+        return spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows],
+                                     "doc_id long, text string, lang string, source string, n_chars long")
+
+    def kept(stage, docs, folder=""):
+        return sorted((r.doc_id or 0, r.text) for r in stage(spark, docs, folder).collect())
+
+    passage, other, third = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    docs = table((None, passage), (None, passage), (5, passage), (5, other), (3, other), (7, third), (7, third), (None, "x y z"))
+    assert kept(corpus_pipeline.drop_near_duplicates, docs) == [(0, "x y z"), (3, other), (5, passage), (7, third)]
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = table((None, passage), (5, passage), (5, other), (None, third))
+    assert kept(corpus_pipeline.drop_contaminated, docs, str(tmp_path)) == [(0, third), (5, other)]
+
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    both = docs.unionByName(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    left = corpus_pipeline.drop_toxic(spark, both, sf001).groupBy(F.col("doc_id").isNull()).count().collect()
+    assert len({r["count"] for r in left}) == 1 and left[0]["count"] < docs.count()
+
+
 @pytest.mark.parametrize("rows", [0, None])
 def test_pipeline_stages_take_odd_rows(spark, odd, rows):
     docs = spark.read.parquet(f"{odd}/documents.parquet").withColumn("spans", F.lit("x"))
