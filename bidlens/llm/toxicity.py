@@ -30,7 +30,7 @@ from bidlens.workspace import spread
 
 WORD = re.compile(r"[^\W\d_]+")
 STEM_LENGTHS = (3, 4, 5, 6)
-# Words per chain; a longer text is a row of chains.
+# Words per chain; a longer text is a row of chains that pass messages on.
 CHAIN_WORDS = 64
 # Words tagged at a time, and word potentials remembered per worker.
 BLOCK_WORDS = 1 << 18
@@ -63,15 +63,17 @@ def toxic_features(texts: list[list[str]], toxic: np.ndarray, odds: float = 30.0
     return {f for f, n in seen.items() if n >= least and n > odds * rate * (clean[f] + 0.1)}
 
 
-def chain_marginals(potential: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marginals of state 1, and expected counts of the four moves, for chains of equal length.
+def chain_messages(
+    potential: np.ndarray, moves: np.ndarray, enter: np.ndarray | float = 0.0, leave: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Forward and backward messages (words x states x chains) of chains of equal length.
 
-    ``potential`` (chains x words) is the score of state 1 over state 0;
-    ``moves[i, j]`` the score of going from state i to state j.
+    ``enter`` and ``leave`` (states x chains) are what the words before and after each chain say.
     """
     chains, length = potential.shape
     ahead, back = np.zeros((length, 2, chains)), np.zeros((length, 2, chains))
-    ahead[0, 1] = potential[:, 0]
+    ahead[0], back[-1] = enter, leave
+    ahead[0, 1] += potential[:, 0]
     for t in range(1, length):
         ahead[t, 0] = np.logaddexp(ahead[t - 1, 0] + moves[0, 0], ahead[t - 1, 1] + moves[1, 0])
         ahead[t, 1] = np.logaddexp(ahead[t - 1, 0] + moves[0, 1], ahead[t - 1, 1] + moves[1, 1]) + potential[:, t]
@@ -79,6 +81,46 @@ def chain_marginals(potential: np.ndarray, moves: np.ndarray) -> tuple[np.ndarra
         off, on = back[t + 1, 0], back[t + 1, 1] + potential[:, t + 1]
         back[t, 0] = np.logaddexp(moves[0, 0] + off, moves[0, 1] + on)
         back[t, 1] = np.logaddexp(moves[1, 0] + off, moves[1, 1] + on)
+    return ahead, back
+
+
+def joined_marginals(potential: np.ndarray, moves: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Marginals of state 1 for texts laid out as rows of chains; ``first`` marks each text's first chain.
+
+    Chains pass their outer messages to their neighbours until none changes, so
+    the result is that of whole texts.
+    """
+    found = np.empty_like(potential)
+    enter, leave = np.zeros((2, len(potential))), np.zeros((2, len(potential)))
+    todo = np.arange(len(potential))
+    while len(todo):
+        ahead, back = chain_messages(potential[todo], moves, enter[:, todo], leave[:, todo])
+        total = np.logaddexp(ahead[-1, 0] + back[-1, 0], ahead[-1, 1] + back[-1, 1])
+        found[todo] = np.exp(ahead[:, 1] + back[:, 1] - total).T
+        changed = np.zeros(len(potential), bool)
+        right = (todo + 1 < len(first)) & ~first[(todo + 1) % len(first)]
+        left = ~first[todo]
+        for said, at, to, step in ((ahead[-1], right, enter, 1), (back[0] + _own(potential[todo, 0]), left, leave, -1)):
+            moved = moves if step == 1 else moves.T
+            sent = np.logaddexp(said[0] + moved[0][:, None], said[1] + moved[1][:, None])
+            sent, places = (sent - sent[0])[:, at], todo[at] + step
+            changed[places] |= np.abs(sent - to[:, places]).max(0) > 1e-9
+            to[:, places] = sent
+        todo = np.flatnonzero(changed)
+    return found
+
+
+def _own(potential: np.ndarray) -> np.ndarray:
+    return np.stack([np.zeros_like(potential), potential])
+
+
+def chain_marginals(potential: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marginals of state 1, and expected counts of the four moves, for chains of equal length.
+
+    ``potential`` (chains x words) is the score of state 1 over state 0;
+    ``moves[i, j]`` the score of going from state i to state j.
+    """
+    ahead, back = chain_messages(potential, moves)
     total = np.logaddexp(ahead[-1, 0], ahead[-1, 1])
     counts = np.zeros((2, 2))
     for i in (0, 1):
@@ -114,7 +156,8 @@ class Tagger:
     def marginals(self, texts: list[list[str]], potentials: Potentials) -> list[np.ndarray]:
         """Each word's chance to be toxic; the texts' chains are padded and tagged together."""
         lengths = [len(words) for words in texts]
-        chains = [-(-n // CHAIN_WORDS) for n in lengths]
+        # At least one place after the last word: all texts end alike, whatever their length.
+        chains = [n // CHAIN_WORDS + 1 for n in lengths]
         grid = np.full(sum(chains) * CHAIN_WORDS, -30.0)
         start = 0
         for words, rows in zip(texts, chains):
@@ -122,9 +165,11 @@ class Tagger:
             start += rows * CHAIN_WORDS
         if not len(grid):
             return [np.zeros(0) for _ in texts]
-        found = chain_marginals(grid.reshape(-1, CHAIN_WORDS), self.moves)[0].ravel()
-        starts = np.cumsum([0, *chains[:-1]]) * CHAIN_WORDS
-        return [found[s : s + n] for s, n in zip(starts, lengths)]
+        starts = np.cumsum([0, *chains[:-1]])
+        first = np.zeros(sum(chains), bool)
+        first[starts] = True
+        found = joined_marginals(grid.reshape(-1, CHAIN_WORDS), self.moves, first).ravel()
+        return [found[s * CHAIN_WORDS : s * CHAIN_WORDS + n] for s, n in zip(starts, lengths)]
 
     def document_score(self, found: np.ndarray) -> float:
         return float(1 / (1 + np.exp(-np.clip(evidence(found) @ self.document, -30, 30))))

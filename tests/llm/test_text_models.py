@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bidlens.llm import queries
 from bidlens.llm.html import ContentModel, extract_main_text, fit_content_model, main_text
 from bidlens.llm.quality import fit_ranking, quality_scores, text_measures
-from bidlens.llm.toxicity import WORD, Potentials, chain_marginals, fit_tagger, toxic_spans, toxicity
+from bidlens.llm.toxicity import WORD, Potentials, Tagger, chain_marginals, fit_tagger, toxic_spans, toxicity
 
 DOCS = "doc_id long, text string, score string, label string"
 ODD_DOCS = [(1, None, "x", "x"), (2, "", "x", "x"), (3, " \n ", None, None), (None, "some words here", "x", "x"),
@@ -68,6 +68,17 @@ def test_chain_marginals_match_enumeration():
     assert np.allclose(moved, counts / weight)
 
 
+def test_long_texts_are_tagged_as_one_chain():
+    rng = np.random.default_rng(4)
+    moves = np.array([[0.0, -2.0], [-1.5, 2.5]])
+    weights = {f"={chr(97 + i)}": float(w) for i, w in enumerate(rng.normal(size=26))}
+    texts = [[chr(97 + i) for i in rng.integers(0, 26, n)] for n in (300, 0, 64, 5, 129)]
+    tagger = Tagger(weights, -0.2, moves, np.zeros(3))
+    for words, found in zip(texts, tagger.marginals(texts, Potentials(weights, -0.2))):
+        whole = np.array([[*(weights[f"={w}"] - 0.2 for w in words), -30.0]])
+        assert np.allclose(found, chain_marginals(whole, moves)[0][0, :-1], atol=1e-7)
+
+
 def test_toxic_spans_are_offsets_of_the_offending_words():
     # Made-up insults for this test.
     rng = np.random.default_rng(0)
