@@ -14,12 +14,15 @@ from bidlens.llm.html import extract_main_text
 from bidlens.llm.mixing import mix_sources
 from bidlens.llm.neighbours import nearest_neighbours
 from bidlens.llm.quality import THRESHOLD, quality_scores
+from bidlens.llm.resampling import resample
 from bidlens.llm.samples import held_out
 from bidlens.llm.secrets import BASE_RULES, find_secrets, written_spans
 from bidlens.llm.simhash import hex_digits, near_duplicates
 from bidlens.llm.tokens import count_tokens
 from bidlens.llm.toxicity import toxicity
+from bidlens.llm.urls import UrlRule, judge_urls
 from bidlens.llm.warc import archive_round_trip, record_summary
+from bidlens.llm.whitening import whiten
 
 # Target weights among siblings: text form, then language, then source (equal).
 MIXTURE = {
@@ -31,6 +34,10 @@ MIXTURE_SHARE = 0.6
 MIXTURE_EPOCHS = 2
 CONTAMINATED_PART = 20
 TOXIC_SCORE = 0.5
+URL_RULES = (
+    UrlRule("allow", "com/"), UrlRule("block", "example.com/en/"), UrlRule("allow", "www.example.com/en/"),
+    UrlRule("block", "net/es/"), UrlRule("block", "net/fr/"),
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -131,3 +138,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page as a WARC record, read the archives back, and list the records."""
     return record_summary(archive_round_trip(spark, _table(spark, data_dir, "pages")))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the 16 leading components, whitened; a deviation beyond 64 bits is null."""
+    whitened = whiten(spark, _table(spark, data_dir, "embeddings"), components=16)
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the tenth drawn by it."""
+    return resample(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=10)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block every page's url, and the rule that says so."""
+    return judge_urls(spark, _table(spark, data_dir, "pages"), URL_RULES)
