@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # Standard geohash base-32 alphabet (digits and lower-case letters without a, i, l, o).
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
+EARTH_RADIUS_KM = 6371.0
+
 # Plain decimal number: optional sign, digits with an optional fraction.
 _DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
@@ -36,6 +38,13 @@ def inside_box(long_value: Column, lat_value: Column, box=NARROW_BOX) -> Column:
     )
 
 
+def great_circle_km(long_a: Column, lat_a: Column, long_b: Column, lat_b: Column) -> Column:
+    """Distance of two places, given in degrees, on a sphere of :data:`EARTH_RADIUS_KM`."""
+    half_lat, half_long = F.radians(lat_b - lat_a) / 2, F.radians(long_b - long_a) / 2
+    chord = F.pow(F.sin(half_lat), 2) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(F.sin(half_long), 2)
+    return F.asin(F.least(F.sqrt(chord), F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
+
+
 def _quantise(value: Column, low: float, span: float, bits: int) -> Column:
     top = (1 << bits) - 1
     q = F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(1 << bits))).cast("long")

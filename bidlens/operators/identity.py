@@ -177,6 +177,29 @@ def over_merged_members(spark: SparkSession, log: DataFrame, min_degree: int = 5
     )
 
 
+def split_over_merged(spark: SparkSession, log: DataFrame, min_degree: int = 50) -> DataFrame:
+    """``(component, user_key, person)``: the people left in over-merged components once hub keys link nothing.
+
+    All keys of a row but the hubs still belong together, also where the row's
+    primary key is a hub.  Hub keys themselves are left out.
+    """
+    links = materialize(spark, identity_links(log), "identity-links")
+    components = materialize(
+        spark, connected_components(spark, links.select(F.col("dst").alias("user_key")), links), "components"
+    )
+    hubs = materialize(spark, hub_keys(log, min_degree).select("user_key"), "hub-keys")
+    merged = components.join(hubs, "user_key", "left_semi").select("component").distinct()
+    members = components.join(merged, "component", "left_semi").join(hubs, "user_key", "left_anti")
+    members = materialize(spark, members, "over-merged-keys")
+    # Rows with the same keys say the same; a digest of the keys stands for the row.
+    rows = row_keys(log).distinct().select(F.sha2(F.to_json("keys"), 256).alias("row"), F.explode("keys").alias("user_key"))
+    kept = materialize(spark, rows.join(members.select("user_key"), "user_key", "left_semi"), "row-keys")
+    least = materialize(spark, kept.groupBy("row").agg(F.min("user_key").alias("least")), "least-keys")
+    within = kept.join(least, "row").select(F.col("least").alias("src"), F.col("user_key").alias("dst")).distinct()
+    people = connected_components(spark, members, materialize(spark, within, "links-without-hubs"))
+    return members.join(people.withColumnRenamed("component", "person"), "user_key").select("component", "user_key", "person")
+
+
 def changed_components(old: DataFrame, current: DataFrame) -> DataFrame:
     """``(old_component, new_component, members)`` of the old components that carry another label now.
 

@@ -1,40 +1,31 @@
-"""Click jobs: which impression earned a click, which tags click more than average, and who resembles the clickers."""
+"""Click jobs: what earned a click, which tags click more than average, and who resembles the clickers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.functions.ids import primary_user_key
-from bidlens.functions.times import request_time
+from bidlens.operators.attribution import CLICK, ad_events, credit_clicks, platform_attribution
 from bidlens.plans import profiling
 from bidlens.plans import sql_text as _s
 from bidlens.plans.inputs import bid_log
 from bidlens.workspace import materialize
 
-IMPRESSION, CLICK = 2, 3
-
 
 def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each click with the latest impression at or before it in its session, that ad order and the delay.
+    """Each click with the latest impression at or before it in its session, that ad order and the delay."""
+    credited = credit_clicks(bid_log(spark, data_dir))
+    delay = F.unix_timestamp("click_time") - F.unix_timestamp("impression_time")
+    return credited.select("sessionid", "click_time", "impression_time", "adorderid", delay.alias("delay_seconds"))
 
-    Among impressions of the same time the greatest ad order gets the credit.
-    """
-    events = bid_log(spark, data_dir).where(
-        (F.col("iseffective") == 1) & F.col("requestmode").isin(IMPRESSION, CLICK)
-    ).select("sessionid", "requestmode", request_time(F.col("requestdate")).alias("time"), "adorderid")
-    shown = F.when(
-        (F.col("requestmode") == IMPRESSION) & F.col("time").isNotNull(),
-        F.struct(F.col("time").alias("impression_time"), "adorderid"),
-    )
-    # The range takes in everything up to the click's own second, whatever the rows' order.
-    before = Window.partitionBy("sessionid").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    credited = events.withColumn("shown", F.max(shown).over(before)).where(F.col("requestmode") == CLICK)
-    delay = F.unix_timestamp("time") - F.unix_timestamp("shown.impression_time")
-    return credited.select(
-        "sessionid", F.col("time").alias("click_time"), "shown.impression_time", "shown.adorderid",
-        delay.alias("delay_seconds"),
-    )
+
+def path_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clicks each ad platform adds along the devices' paths of impressions."""
+    events = ad_events(
+        bid_log(spark, data_dir), primary_user_key().alias("user_key"), F.col("adplatformproviderid").alias("platform")
+    ).where(F.col("user_key").isNotNull() & F.col("time").isNotNull() & F.col("platform").isNotNull())
+    return platform_attribution(spark, events).withColumnRenamed("platform", "adplatformproviderid")
 
 
 def _clickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +35,11 @@ def _clickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.where(F.col("clicker").isNotNull()).distinct()
 
 
-def audience_click_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per profile tag: devices, clickers among them, and how their click share compares with everyone's."""
-    tags = profiling.profiles_from_published_dictionary(spark, data_dir).select("user_key", "tag")
-    clickers = _clickers(spark, data_dir)
+def click_lift(spark: SparkSession, tags: DataFrame, clickers: DataFrame) -> DataFrame:
+    """Per tag of ``tags`` (distinct ``user_key``, ``tag``): its devices, the clickers among them, and the lift.
+
+    ``clickers`` holds distinct keys in ``clicker``; those without tags do not count.
+    """
     marked = materialize(
         spark,
         tags.join(clickers, F.col("user_key") == F.col("clicker"), "left").select(
@@ -63,6 +55,12 @@ def audience_click_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audience_click_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per profile tag: devices, clickers among them, and how their click share compares with everyone's."""
+    tags = profiling.profiles_from_published_dictionary(spark, data_dir).select("user_key", "tag")
+    return click_lift(spark, tags, _clickers(spark, data_dir))
+
+
 def lookalikes(spark: SparkSession, profiles: DataFrame, seed: DataFrame) -> DataFrame:
     """``(user_key, score)``: how closely each profile outside the seed resembles the seed's summed profile.
 

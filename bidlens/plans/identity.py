@@ -15,6 +15,7 @@ from bidlens.operators.identity import (
     hub_keys,
     identity_links,
     over_merged_members,
+    split_over_merged,
     unified_profiles,
 )
 from bidlens.operators.profiles import pack_profiles
@@ -64,6 +65,11 @@ def person_id_changes(spark: SparkSession, data_dir: str, day: str = "2026-03-07
     return changed_components(device_components(spark, before), device_components(spark, log))
 
 
+def overmerged_person_split(spark: SparkSession, data_dir: str, min_degree: int = 50) -> DataFrame:
+    """The separate people within over-merged ones, so that profiles stop mixing strangers."""
+    return split_over_merged(spark, bid_log(spark, data_dir), min_degree)
+
+
 def person_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily profiles of all devices of a person as one history per (person, day, tag).
 

@@ -9,6 +9,8 @@ from bidlens.operators.funnel import MEASURES
 from bidlens.plans.inputs import dictionary, stop_word_table, store_path
 from bidlens.sinks.store import latest_snapshot, path_exists
 from bidlens.sources.tables import table_path
+from bidlens.streaming.caps import read_cap_alerts, start_cap_alerts
+from bidlens.streaming.clicks import start_click_join
 from bidlens.streaming.funnel import start_hourly_windows, start_region_funnel
 from bidlens.streaming.profiles import read_streaming_profiles, start_streaming_profiles
 from bidlens.streaming.sources import log_stream
@@ -54,3 +56,23 @@ def streaming_user_profiles(spark: SparkSession, data_dir: str, max_files_per_tr
         f"{root}/profiles", f"{root}/checkpoint",
     ).awaitTermination()
     return read_streaming_profiles(spark, f"{root}/profiles")
+
+
+def frequency_cap_alerts(
+    spark: SparkSession, data_dir: str, cap: int = 3, span_hours: int = 24, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Devices with more than ``cap`` impressions within ``span_hours``, per time at which the cap is exceeded."""
+    root = store_path(spark, data_dir, "frequency_cap_alerts")
+    stream = log_stream(spark, table_path(data_dir, "bid_log"), max_files_per_trigger)
+    start_cap_alerts(stream, f"{root}/published", f"{root}/checkpoint", cap, span_hours).awaitTermination()
+    return read_cap_alerts(spark, f"{root}/published")
+
+
+def stream_click_join(spark: SparkSession, data_dir: str, within: str = "1 hour", delay: str = "2 hours") -> DataFrame:
+    """Clicks that no late row can change any more, each with the impression that led to it."""
+    root = store_path(spark, data_dir, "stream_click_join")
+    stream = log_stream(spark, table_path(data_dir, "bid_log"))
+    start_click_join(stream, f"{root}/clicks", f"{root}/checkpoint", within, delay).awaitTermination()
+    if not path_exists(spark, f"{root}/clicks"):
+        return spark.createDataFrame([], "sessionid string, click_time timestamp, impression_time timestamp, adorderid int")
+    return spark.read.parquet(f"{root}/clicks")

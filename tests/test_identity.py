@@ -161,3 +161,24 @@ def test_person_history_sums_the_devices_of_each_person(spark, sf001):
     rows = identity.person_profile_history(spark, sf001).collect()
     assert {(r.person, r.day, r.tag): [r.weight, r.devices] for r in rows} == expected
     assert len(rows) == len(expected)
+
+
+def test_split_of_over_merged_people(spark, sf001, odd):
+    from bidlens.functions.ids import all_user_keys
+
+    for data in (sf001, odd):
+        log = bid_log(spark, data)
+        rows = [r.keys for r in log.select(all_user_keys().alias("keys")).collect() if r.keys]
+        components = union_find({k for keys in rows for k in keys}, [(keys[0], k) for keys in rows for k in keys])
+        near = {}
+        for keys in rows:
+            for k in keys[1:]:
+                if k != keys[0]:
+                    near.setdefault(keys[0], set()).add(k)
+                    near.setdefault(k, set()).add(keys[0])
+        hubs = {k for k, others in near.items() if len(others) >= 50}
+        merged = {components[h] for h in hubs}
+        rest = [[k for k in keys if k not in hubs] for keys in rows]
+        people = union_find({k for keys in rest for k in keys}, [(keys[0], k) for keys in rest for k in keys])
+        found = {tuple(r) for r in identity.overmerged_person_split(spark, data).collect()}
+        assert found == {(components[k], k, p) for k, p in people.items() if components[k] in merged}
