@@ -263,6 +263,19 @@ def test_malformed_replies_are_unusable(spark):
     assert {r.reply_id for r in poi_type_counts(replies).collect()} == {0, 1}
 
 
+def test_replies_may_repeat_keys(spark):
+    # Made-up replies that repeat a key at every level; the last value counts.
+    poi = '{"type": "food", "type": "shop", "businessarea": 5, "businessarea": "Quay"}'
+    area = '{"businessAreas": [{"name": "Old"}], "businessAreas": [{"name": 7}, {"name": "x", "name": "North", "id": 1, "id": 1}]}'
+    good = f'{{"status": "0", "status": "1", "regeocode": {{"pois": [], "pois": [{poi}], "addressComponent": {area}}}, "n": 1, "n": 2}}'
+    bodies = [good, good.replace('"status": "1"', '"status": "0"'), good[:-1], good + "}", "[" + good + "]", f'"{good}"']
+    replies = spark.createDataFrame([(i, "1,2", b) for i, b in enumerate(bodies)], "reply_id bigint, location string, body string")
+    assert [(r.ok, r.poi_count) for r in reply_summary(replies).orderBy("reply_id").collect()] == [(True, 1)] + [(False, 0)] * 5
+    assert [r.areas for r in business_areas(replies).orderBy("reply_id").collect()] == [["North"], [], [], [], [], []]
+    assert [tuple(r) for r in poi_area_counts(replies).collect()] == [(0, "Quay", 1)]
+    assert [tuple(r) for r in poi_type_counts(replies).collect()] == [(0, "type:shop", 1)]
+
+
 def test_packed_profiles_unpack_in_linear_time(spark):
     text = ",".join(f"t{i},1" for i in range(32_000))
     rows = [("k", "d", text), ("odd", "d", "a,3\n,b,-2,c,x,b,5,last")]
