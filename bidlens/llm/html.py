@@ -6,9 +6,11 @@ words, its links and its text say; parent-child potentials make neighbours
 agree.  Messages go up the tree and down again, which gives each node's exact
 marginal probability.  A marked side block, such as an advert or a comment list,
 says nothing about the element it stands in, so an article may hold many.
-Headings and an article's sections are often named after their topic, so a side
-word there, as in ``<section id="discussion">``, is weak evidence that the text
-below outweighs.  A form around the page's article says nothing at all.
+A class name is judged as a whole: ``comment-list`` names a side block,
+``category-search`` and ``elementor-widget`` do not.  Headings and an article's
+sections are often named after their topic, so ``<section id="discussion">`` is
+a side block only if it holds links or form fields instead of text.  A form
+around the page's article says nothing at all, and neither do names within code.
 
 The model is trained on pages whose markup states where the article is.  Their
 ``article`` and ``main`` tags are hidden in every other page, so the remaining
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from math import exp, log
@@ -37,11 +40,15 @@ TRAINING_CHARS = 50_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(
-    "head script style noscript template title textarea select option button svg math iframe object canvas".split()
+    "head script style noscript template title textarea select option button svg iframe object canvas annotation "
+    "annotation-xml".split()
 )
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup time tt u var wbr "
+    # Parts of formulas.
+    "math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle "
+    "msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 # A start tag of the key's kind ends an open element of these kinds.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
@@ -68,11 +75,20 @@ OTHER_WORDS = frozenset(
     "sponsor sponsored subscribe tags toolbar widget widgets".split()
 )
 # Names written in one word, such as commentlist, cookiebar or topnav.
-OTHER_NAME = re.compile(r"(advert|comment|cookie|newsletter|sidebar|sponsor)|.*(footer|menu|nav|sidebar)$")
+OTHER_NAME = re.compile(r"(advert|comment(?!ar|at)|cookie|newsletter|sidebar|sponsor)|.*(footer|menu|nav|sidebar)$")
+# Words for places and shapes, which leave a side word's meaning as it is.
+SHAPE_WORDS = frozenset(
+    "aligncenter alignleft alignright area article articles bar block body bottom box button buttons center column container "
+    "content entry fixed global group heading holder icon icons inner item items label layout left line link links list lower "
+    "main module outer page pages panel part place post posts primary region right row secondary section site slot small "
+    "sticky story text thread title top unit upper view wrap wrapper zone".split()
+)
 # Side words that an article's section may well be about.
-TOPIC_WORDS = frozenset("cookie cookies discussion menu navigation related respond search sharing social".split())
-# Readers' comments are prose like the article's, so only their name tells them apart.
-COMMENTS_NAME = re.compile(r"comment(?!ar|at)|disqus$|repl(y|ies)$")
+TOPIC_WORDS = frozenset(
+    "alert alerts announcement consent cookie cookies copyright disclaimer discussion form gdpr login menu modal "
+    "navigation newsletter notice notices notification notifications pagination popup recommended related respond search "
+    "share sharing signup social subscribe tags toolbar widget widgets".split()
+)
 # A layout that has or lacks a side block is not one, as in "has-sidebar".
 LAYOUT_WORDS = frozenset("has no with without".split())
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
@@ -84,20 +100,30 @@ MAIN_MARKS = frozenset([*STATED, "main-word"])
 FRAME = frozenset("page html head body".split())
 # Neither the frame nor elements whose text is never shown teach the model anything.
 UNTAUGHT = frozenset(f"tag:{tag}" for tag in FRAME | UNSEEN)
-# Unlinked characters below a section that outweigh a side word which may be its topic, and any other;
-# share buttons and search fields have fewer than the first, sign-up boxes and adverts fewer than the second.
-TOPIC_CHARS = 60
-OTHER_CHARS = 300
+CONTROLS = frozenset("button form input select textarea".split())
+VERBATIM = frozenset("code pre".split())
+SENTENCE_END = re.compile(r"[.!?\u2026\u3002](\s|$)")
 # Features of blocks that are independent of the element they stand in.
 APART = frozenset(["top", "other-word", *(f"tag:{tag}" for tag in SIDE_TAGS)])
 
 
+def names_side_block(name: str) -> bool:
+    """Whether a class, id or role consists of a side word and words for places and shapes, as in ``site-footer-1``.
+
+    Words of one or two letters are abbreviations of a site's own.
+    """
+    words = [w.lower() for w in NAME_WORD.findall(name)]
+    side = [w in OTHER_WORDS or bool(OTHER_NAME.match(w)) for w in words]
+    return any(side) and all(s or w in SHAPE_WORDS or len(w) < 3 for s, w in zip(side, words))
+
+
 @dataclass
 class Node:
     """A block element: its parent's number and its features; ``chars`` and ``linked`` count its own text.
 
-    ``side`` says that its attributes mark a side block.  So many unlinked
-    characters below it as ``outweighed`` says make that void; 0 if none do.
+    ``side`` says that its attributes mark a side block, ``weak`` that its
+    content may make that void.  ``controls`` and ``prose`` say whether it holds
+    form fields and sentences of its own.
     """
 
     parent: int
@@ -108,7 +134,9 @@ class Node:
     in_article: bool = False
     main_word: bool = False
     side: bool = False
-    outweighed: int = 0
+    weak: bool = False
+    controls: bool = False
+    prose: bool = False
     in_topic: bool = False
 
 
@@ -120,7 +148,9 @@ class PageTree(HTMLParser):
         self.nodes = [Node(-1, "page", ["tag:page"])]
         self.pieces: list[tuple[int, str]] = []  # (node, text); an empty text ends a block
         self.open: list[tuple[str, int]] = [("page", 0)]
-        self.unseen = self.links = 0
+        # Where elements of each tag stand in ``open``, so that an end tag finds its element at once.
+        self.places: defaultdict[str, list[int]] = defaultdict(list, page=[0])
+        self.unseen = self.links = self.verbatim = 0
         # A tag that the page's end cuts off is no text; many of them would take the parser quadratic time.
         cut_off = UNFINISHED.search(page, page.rfind(">") + 1)
         self.feed(page[: cut_off.start()] if cut_off else page)
@@ -130,6 +160,8 @@ class PageTree(HTMLParser):
         self._describe_places()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in CONTROLS:
+            self.nodes[self.open[-1][1]].controls = True
         if tag in VOID:
             if tag in ("br", "hr"):
                 self.pieces.append((self.open[-1][1], " "))
@@ -140,53 +172,56 @@ class PageTree(HTMLParser):
             self._end("p", ENDS_PARAGRAPH - {"p"})
         for other in CLOSES.get(tag, ()):
             self._end(other, SCOPES)
-        words = {w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in NAME_WORD.findall(v)}
+        names = [(k, name) for k, v in attrs if v and k in ("class", "id", "role") for name in v.split()]
         if tag in ("html", "body"):  # page-wide class words say which widgets the page has
-            words = set()
+            names = []
+        words = {w.lower() for _, name in names for w in NAME_WORD.findall(name)}
         parent = node = self.open[-1][1]
         above = self.nodes[parent]
         titled = above.in_article or tag == "article" or not words.isdisjoint(ARTICLE_WORDS)
-        side_words = words - {"header"} if titled else words
-        named = words.isdisjoint(LAYOUT_WORDS) and any(w in OTHER_WORDS or OTHER_NAME.match(w) for w in side_words)
+        sides = [] if self.verbatim or tag in VERBATIM or not words.isdisjoint(LAYOUT_WORDS) else [
+            (k, name) for k, name in names if names_side_block(name) and not (titled and name.lower() == "header")
+        ]
         hidden = any(k == "hidden" or (k == "style" and v and HIDDEN_STYLE.search(v)) for k, v in attrs)
-        if tag not in INLINE or named or hidden:
+        if tag not in INLINE or sides or hidden:
             node = len(self.nodes)
             section = above.in_article and (tag == "section" or (tag == "div" and "section" in words))
-            outweighed = 0
-            if named and not hidden and section and not any(map(COMMENTS_NAME.match, words)):
-                rest = side_words - TOPIC_WORDS
-                sure = any(w in OTHER_WORDS or OTHER_NAME.match(w) for w in rest)
-                outweighed = OTHER_CHARS if sure else TOPIC_CHARS
-            elif named and not hidden and tag in HEADINGS:
-                outweighed = 1
+            # An id is often the anchor of a topic; a class says what kind of block it is.
+            topic = section and all(k == "id" and TOPIC_WORDS.issuperset(w.lower() for w in NAME_WORD.findall(name)
+                                    if w.lower() not in SHAPE_WORDS) for k, name in sides)
+            weak = bool(sides) and not hidden and (topic or tag in HEADINGS)
             # An article within such a section is a comment on the article around it.
             comment = tag == "article" and above.in_topic
             self.nodes.append(Node(
                 parent, tag, [], in_article=titled, main_word=not words.isdisjoint(MAIN_WORDS),
-                side=named or hidden or comment, outweighed=outweighed,
-                in_topic=above.in_topic or (section and outweighed > 0),
+                side=bool(sides) or hidden or comment, weak=weak and not comment,
+                in_topic=above.in_topic or (section and weak),
             ))
             self.pieces.append((node, ""))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, node))
         self.unseen += tag in UNSEEN
         self.links += tag == "a"
+        self.verbatim += tag in VERBATIM
 
     def handle_endtag(self, tag: str) -> None:
         self._end(tag, frozenset() if tag not in INLINE else ENDS_PARAGRAPH)
 
     def _end(self, tag: str, within: frozenset | set = frozenset()) -> None:
         """Close the innermost open ``tag`` and all inside it, unless an element of ``within`` comes first."""
-        for place in range(len(self.open) - 1, 0, -1):
-            if self.open[place][0] == tag:
-                for name, node in self.open[place:]:
-                    self.unseen -= name in UNSEEN
-                    self.links -= name == "a"
-                if self.open[place][1] != self.open[place - 1][1]:
-                    self.pieces.append((self.open[place - 1][1], ""))
-                del self.open[place:]
-                return
-            if self.open[place][0] in within:
-                return
+        if not self.places.get(tag):
+            return
+        place = self.places[tag][-1]
+        if any(self.places[other][-1] > place for other in within if self.places.get(other)):
+            return
+        for name, _ in self.open[place:]:
+            self.places[name].pop()
+            self.unseen -= name in UNSEEN
+            self.links -= name == "a"
+            self.verbatim -= name in VERBATIM
+        if self.open[place][1] != self.open[place - 1][1]:
+            self.pieces.append((self.open[place - 1][1], ""))
+        del self.open[place:]
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
@@ -195,15 +230,17 @@ class PageTree(HTMLParser):
             size = len(data.strip())
             self.nodes[node].chars += size
             self.nodes[node].linked += size if self.links else 0
+            self.nodes[node].prose |= not self.links and bool(SENTENCE_END.search(data))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """``<![...>`` is a comment in HTML, whatever it holds; the inherited reader fails on unknown kinds."""
         return self.parse_bogus_comment(i, report)
 
     def _weigh_side_words(self) -> None:
-        """Drop the side words of sections that hold enough text, and of headings that introduce text."""
-        if not any(node.outweighed for node in self.nodes):
+        """Drop the side words of sections that hold text and no form, and of headings that introduce text."""
+        if not any(node.weak for node in self.nodes):
             return
+        controls = [n.controls for n in self.nodes]
         plain = [n.chars - n.linked for n in self.nodes]  # without the text of side blocks
         linked = [n.linked for n in self.nodes]
         # Whether blocks are text, for those between a place and the next heading.
@@ -211,14 +248,17 @@ class PageTree(HTMLParser):
         for number in range(len(self.nodes) - 1, 0, -1):
             node = self.nodes[number]
             after = introduced[node.parent]
-            if node.outweighed:
-                node.side = bool(after) and not any(after) if node.tag in HEADINGS else plain[number] < node.outweighed
+            if node.weak and node.tag in HEADINGS:
+                node.side = bool(after) and not any(after)
+            elif node.weak:
+                node.side = controls[number] or plain[number] <= linked[number]
             apart = node.side or node.tag in SIDE_TAGS
             if node.tag in HEADINGS:
                 after.clear()
             elif apart or plain[number] + linked[number]:
                 after.append(not apart and plain[number] >= linked[number])
-            if not apart:
+            controls[node.parent] |= controls[number]
+            if not apart and node.tag not in HEADINGS:
                 plain[node.parent] += plain[number]
                 linked[node.parent] += linked[number]
 
@@ -227,7 +267,7 @@ class PageTree(HTMLParser):
         if all(node.tag != "form" for node in self.nodes):
             return
         last, plain = list(range(len(self.nodes))), [n.chars - n.linked for n in self.nodes]
-        prose = [n >= TOPIC_CHARS for n in plain]
+        prose = [n.prose for n in self.nodes]
         for number in range(len(self.nodes) - 1, 0, -1):
             parent = self.nodes[number].parent
             last[parent] = max(last[parent], last[number])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -157,9 +159,39 @@ TOPICS = [
     (f'<form id="form1"><nav><a href=1>Home</a></nav><article><h1>Head</h1><p>{LONG}</p></article></form>', f"Head {LONG}"),
     (f'<form id="form1"><div id=header>Site</div><h1>Head</h1><p>{LONG}</p><div class=sidebar>Side</div></form>',
      f"Head {LONG}"),
+    ('<article><h1>Head</h1><section id="discussion"><h2>Discussion</h2><p>Both agree.</p></section></article>',
+     "Head Discussion Both agree."),
+    ('<article><section id="newsletter"><h2>Newsletter</h2><p>It began in 1990.</p></section></article>', "Newsletter It began in 1990."),
+]
+# Made-up pages with the class names of common site builders, highlighters and formulas.
+BUILDERS = [
+    (f'<div class="elementor-widget elementor-widget-text-editor"><div class="elementor-widget-container"><h1>Head</h1><p>{LONG}</p>'
+     f'</div></div><div class="widget widget_recent_entries"><a href=1>Old</a></div>', f"Head {LONG}"),
+    (f'<article><div class="elementor-widget elementor-widget-heading"><h1>Head</h1></div><div class="elementor-widget"><p>{LONG}</p>'
+     f'</div></article>', f"Head {LONG}"),
+    (f'<article class="post-12 post type-post category-search tag-cookies hentry"><h1>Head</h1><p>{LONG}</p></article>', f"Head {LONG}"),
+    (f'<article><p>{LONG}</p><pre><code>x = 1 <span class="hljs-comment"># first</span> <span class="token comment"># last</span>'
+     f'</code></pre></article>', f"{LONG} x = 1 # first # last"),
+    (f'<article><p>{LONG} <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>x=1</annotation></semantics></math>'
+     f' holds.</p></article>', f"{LONG} x=1 holds."),
+    (f'<article><p>{LONG}</p></article><div class="mw-footer-container">Terms</div><div class="site-footer-1">More</div>', LONG),
 ]
 
 
+@pytest.mark.parametrize("page, expected", BUILDERS)
+def test_class_names_are_judged_whole(page, expected):
+    assert main_text(page, fit_content_model([PAGE] * 20)) == expected
+
+
+def test_end_tags_take_constant_time():
+    model = fit_content_model([PAGE] * 20)
+    started = time.perf_counter()
+    many = 50_000
+    assert main_text(f"<article><p>{LONG}</p>" + "<span><i>" * many + "</u>" * many + "</article>", model) == LONG
+    assert main_text(f"<article><u><p>{LONG}" + "<b>" * many + "</u>" * many + "</article>", model) == LONG
+    assert time.perf_counter() - started < 10
+
+
 @pytest.mark.parametrize("page, expected", TOPICS)
 def test_text_outweighs_side_words_that_name_its_topic(page, expected):
     assert main_text(page, fit_content_model([PAGE] * 20)) == expected
@@ -172,6 +204,8 @@ def test_text_outweighs_side_words_that_name_its_topic(page, expected):
     f"<section class=newsletter><h2>News</h2><p>{LONG}</p></section>",
     f"<h2 id=comments>Comments</h2><div class=commentlist><p>{LONG}</p></div>",
     f"<form id=signup><p>{LONG}</p></form>",
+    f"<section id=newsletter><h2>Newsletter</h2><p>{LONG}</p><input name=mail></section>",
+    "<section id=related><h2>Related</h2><ul><li><a href=1>A page about the weather</a></li></ul></section>",
 ])
 def test_side_blocks_of_an_article_stay_out(block):
     page = f"<article><h1>Head</h1><p>{LONG}</p><p>{LONG}</p>{block}</article>"
