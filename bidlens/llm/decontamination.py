@@ -1,11 +1,12 @@
 """Benchmark passages in training documents, found through a positional inverted index.
 
 The index stores, for every word that occurs in a benchmark, each document and
-position it has in the training texts.  A passage is looked up from its rarest
-words: their position lists, shifted by the words' places in the passage, must
-meet on one alignment.  Only those alignments are compared word by word.
-Passages with words inserted or reordered are looked up alike: their rarest
-words must stand near each other, then the text around them must hold the rest.
+position it has in the training texts.  Every distinct window of the passages is
+looked up from its rarest words: their position lists, shifted by the words'
+places in the window, must meet on one start.  Only there is the text compared
+word by word.  Passages with words inserted or reordered are looked up alike:
+their rarest words must stand near each other, then the text around them must
+hold the rest.  The work grows with the text, also where it repeats itself.
 
 Everything runs as built-in expressions.  Frequent words are stored but never
 joined unless a passage has nothing rarer.
@@ -60,64 +61,56 @@ def positional_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return found.join(vocabulary, "word").select("doc", "word", "pos").unionByName(ends)
 
 
-def window_anchors(items: DataFrame, counts: DataFrame, window_words: int) -> DataFrame:
-    """``(item, size, item_pos, word, needed)``: the rarest words of each window of each item.
+def passage_windows(items: DataFrame, window_words: int) -> DataFrame:
+    """``(item, window_words)``: each distinct run of ``window_words`` words of each item; shorter items are one run."""
+    length = F.least(F.size("words"), F.lit(window_words))
+    runs = F.transform(F.sequence(F.lit(1), F.size("words") - length + 1), lambda at: F.slice("words", at, length))
+    return items.where(F.size("words") > 0).select("item", F.explode(runs).alias("window_words")).distinct()
+
+
+def window_anchors(windows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(window, at, word, mark, all_marks)``: the rarest words of each window with their places, each with a bit of its own.
 
-    ``items`` has ``item`` and ``words``; ``counts`` how often each ``word``
-    occurs in the index.  Windows with a word that never occurs are left out.
-    ``needed`` is the number of anchors that must agree.
+    ``windows`` has ``window`` and ``window_words``; ``counts`` how often each ``word`` occurs in the index.  Windows
+    with a word that never occurs are left out.
     """
-    length = F.least(F.size("words"), F.lit(window_words))
-    windows = items.where(F.size("words") > 0).select(
-        "item", "words", F.size("words").alias("size"), length.alias("length"),
-        F.explode(F.sequence(F.lit(0), F.size("words") - length)).alias("first"),
-    )
-    placed = windows.select(
-        "item", "size", "first", "length",
-        F.posexplode(F.slice("words", F.col("first") + 1, F.col("length"))).alias("at", "word"),
-    ).join(counts, "word")
-    window = Window.partitionBy("item", "first")
-    rarest = placed.withColumn("present", F.count(F.lit(1)).over(window)).where(F.col("present") == F.col("length"))
+    placed = windows.select("window", F.size("window_words").alias("size"), F.posexplode("window_words").alias("at", "word"))
+    window = Window.partitionBy("window")
+    present = F.count(F.lit(1)).over(window)
+    rarest = placed.join(counts, "word").withColumn("present", present).where(F.col("present") == F.col("size"))
     rarest = rarest.withColumn("rank", F.row_number().over(window.orderBy("count", "at"))).where(F.col("rank") <= ANCHORS)
-    return rarest.select(
-        "item", "size", (F.col("first") + F.col("at")).alias("item_pos"), "word",
-        F.least(F.col("length"), F.lit(ANCHORS)).alias("needed"),
-    ).distinct()
+    return rarest.select("window", "at", "word", *_marks(ANCHORS))
 
 
-def phrase_matches(
-    spark: SparkSession, docs: DataFrame, index: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS
-) -> DataFrame:
-    """``(doc, item, start, length)``: every place where a window of an item stands in a document word by word."""
+def _marks(most: int) -> list[Column]:
+    """A bit for each ``rank``, and all bits of a group of ``size`` words, of which at most ``most`` have one."""
+    return [F.pow(F.lit(2), F.col("rank") - 1).cast("int").alias("mark"),
+            (F.pow(F.lit(2), F.least("size", F.lit(most))) - 1).cast("int").alias("all_marks")]
+
+
+def phrase_matches(spark: SparkSession, docs: DataFrame, index: DataFrame, windows: DataFrame) -> DataFrame:
+    """``(doc, window, start, length)``: every place where one of ``windows`` stands in a document word by word."""
     counts = index.where(F.col("word").isNotNull()).groupBy("word").count()
-    anchors = materialize(spark, window_anchors(items, counts, window_words), "anchors")
+    anchors = materialize(spark, window_anchors(windows, counts), "anchors")
     aligned = (
         index.join(anchors, "word")
-        .groupBy("doc", "item", "size", (F.col("pos") - F.col("item_pos")).alias("shift"))
-        .agg(F.count_distinct("item_pos").alias("met"), F.max("needed").alias("needed"))
-        .where(F.col("met") >= F.col("needed"))
+        .groupBy("doc", "window", (F.col("pos") - F.col("at")).alias("start"), "all_marks")
+        .agg(F.bit_or("mark").alias("met"))
+        .where((F.col("met") == F.col("all_marks")) & (F.col("start") >= 0))
     )
-    # A document has at most one alignment per item and word position, so this list is bounded by its text.
-    places = aligned.groupBy("doc").agg(F.collect_list(F.struct("item", "size", "shift")).alias("places"))
-    places = materialize(spark, places.withColumnRenamed("doc", "known"), "alignments")
+    sized = aligned.join(windows.select("window", F.size("window_words").alias("length")), "window")
+    # A document has at most a few places per word, so this list is bounded by its text.
+    places = sized.groupBy(F.col("doc").alias("known")).agg(F.collect_list(F.struct("window", "start", "length")).alias("places"))
+    places = materialize(spark, places, "alignments")
     texts = docs.select(document_key().alias("doc"), "text").join(places, F.col("doc") == F.col("known"))
     pieces = texts.select("doc", "places", word_array(F.col("text")).alias("words")).select(
         "doc",
         F.explode(F.transform("places", lambda p: F.struct(
-            p["item"].alias("item"), p["shift"].alias("shift"),
-            F.slice("words", F.greatest(p["shift"], F.lit(0)) + 1, p["size"]).alias("there"),
+            p["window"].alias("window"), p["start"].alias("start"), p["length"].alias("length"),
+            F.slice("words", p["start"] + 1, p["length"]).alias("there"),
         ))).alias("place"),
     ).select("doc", "place.*")
-    length = F.least(F.size("words"), F.lit(window_words))
-    skipped = F.greatest(-F.col("shift"), F.lit(0))  # item words before the document's first
-    compared = pieces.join(items, "item").where(F.size("words") - length >= skipped).select(
-        "doc", "item", "shift", length.alias("length"),
-        F.explode(F.filter(
-            F.sequence(skipped, F.size("words") - length),
-            lambda at: F.slice("words", at + 1, length) == F.slice("there", at - skipped + 1, length),
-        )).alias("at"),
-    )
-    return compared.select("doc", "item", (F.col("shift") + F.col("at")).alias("start"), "length")
+    return pieces.join(windows, "window").where(F.col("there") == F.col("window_words")).select("doc", "window", "start", "length")
 
 
 def near_anchors(items: DataFrame, counts: DataFrame, reach: Column) -> DataFrame:
@@ -131,10 +124,7 @@ def near_anchors(items: DataFrame, counts: DataFrame, reach: Column) -> DataFram
     placed = placed.join(counts, "word").withColumn("present", F.count(F.lit(1)).over(window))
     rank = F.row_number().over(window.orderBy("count", "word"))
     rarest = placed.where(F.col("present") == F.col("size")).withColumn("rank", rank).where(F.col("rank") <= NEAR_ANCHORS)
-    return rarest.select(
-        "item", "reach", "word", F.pow(F.lit(2), F.col("rank") - 1).cast("int").alias("mark"),
-        (F.pow(F.lit(2), F.least("size", F.lit(NEAR_ANCHORS))) - 1).cast("int").alias("all_marks"),
-    )
+    return rarest.select("item", "reach", "word", *_marks(NEAR_ANCHORS))
 
 
 def proximity_matches(
@@ -167,20 +157,37 @@ def proximity_matches(
         ))).alias("place"),
     ).select("doc", "place.*")
     asked = items.select("item", F.array_distinct("words").alias("asked"))
+    held = around.join(asked, "item").where(F.size(F.array_intersect("asked", "there")) == F.size("asked"))
+    words = held.select("doc", "item", "first", "reach", F.size("asked").alias("needed"), F.posexplode("there").alias("at", "word"))
+    asked = asked.select("item", F.explode("asked").alias("word"))
+    return stretches(materialize(spark, words.join(asked, ["item", "word"]), "near-words"))
+
 
-    def holds_all(words: Column) -> Column:
-        return F.size(F.array_intersect("asked", words)) == F.size("asked")
+def stretches(words: DataFrame) -> DataFrame:
+    """``(doc, item, start, end)`` of stretches of at most ``reach`` words that start within the first ``reach``.
 
-    found = around.join(asked, "item").where(holds_all(F.col("there"))).select(
-        "doc", "item", "first", "reach", "there", "asked",
-        F.explode(F.filter(
-            F.sequence(F.lit(0), F.least(F.size("there"), F.col("reach")) - 1),
-            lambda at: F.array_contains("asked", F.get("there", at)) & holds_all(F.slice("there", at + 1, F.col("reach"))),
-        )).alias("at"),
+    ``words`` holds the occurrences of an item's words in a piece of text, ``first`` being the piece's position and
+    ``at`` the word's within it; a stretch must hold ``needed`` different ones.  A word is new to all stretches that
+    start after its occurrence before, so running sums over the starts where words come in and drop out count them.
+    """
+    piece = ["doc", "item", "first", "reach", "needed"]
+    before = F.lag("at").over(Window.partitionBy(*piece, "word").orderBy("at"))
+    enters = F.greatest(F.coalesce(before + 1, F.lit(0)), F.col("at") - F.col("reach") + 1)
+    step = lambda place, change, start: F.struct(place.alias("place"), F.lit(change).alias("change"), start.alias("start"))
+    never = F.lit(None).cast("int")
+    steps = words.distinct().withColumn("enters", enters).select(
+        *piece, F.inline(F.array(step(F.col("enters"), 1, never), step(F.col("at") + 1, -1, never), step(F.col("at"), 0, F.col("at"))))
+    )
+    held = steps.withColumn("held", F.sum("change").over(Window.partitionBy(*piece).orderBy("place")))
+    whole = held.where((F.col("held") == F.col("needed")) & (F.col("start") < F.col("reach")))
+    # The last word of a stretch is the latest one that a walk over the text has met at the stretch's limit.
+    walk = words.select(*piece, F.col("at").alias("place"), F.col("at").alias("last"), never.alias("start")).unionByName(
+        whole.select(*piece, (F.col("start") + F.col("reach") - 1).alias("place"), never.alias("last"), "start")
+    )
+    ended = walk.withColumn("last", F.max("last").over(Window.partitionBy(*piece).orderBy("place")))
+    return ended.where(F.col("start").isNotNull()).select(
+        "doc", "item", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("last")).alias("end")
     )
-    stretch = F.sequence(F.col("at"), F.least(F.col("at") + F.col("reach"), F.size("there")) - 1)
-    last = F.array_max(F.filter(stretch, lambda at: F.array_contains("asked", F.get("there", at))))
-    return found.select("doc", "item", (F.col("first") + F.col("at")).alias("start"), (F.col("first") + last).alias("end"))
 
 
 def contamination(
@@ -206,12 +213,16 @@ def contamination(
     )
     vocabulary = materialize(spark, items.select(F.explode("words").alias("word")).distinct(), "vocabulary")
     index = materialize(spark, positional_index(spread(docs.select("doc_id", "text")), vocabulary), "positions")
-    hits = phrase_matches(spark, docs, index, items, window_words)
+    named = materialize(spark, passage_windows(items, window_words), "item-windows")
+    windows = named.select("window_words").distinct().withColumn("window", F.monotonically_increasing_id())
+    windows = materialize(spark, windows, "windows")
+    hits = materialize(spark, phrase_matches(spark, docs, index, windows), "passages")
     positions = F.flatten(F.transform(F.collect_set(F.struct("start", "length")),
                                       lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1)))
-    by_doc = hits.groupBy(F.col("doc").alias("hit_doc")).agg(
-        F.size(F.array_distinct(positions)).alias("n_hit"), F.array_sort(F.collect_set("item.item_id")).alias("items")
-    )
+    n_hit = hits.groupBy(F.col("doc").alias("hit_doc")).agg(F.size(F.array_distinct(positions)).alias("n_hit"))
+    found = hits.select("doc", "window").distinct().join(windows, "window").join(named, "window_words")
+    found = found.groupBy(F.col("doc").alias("item_doc")).agg(F.array_sort(F.collect_set("item.item_id")).alias("items"))
+    by_doc = n_hit.join(found, F.col("hit_doc") == F.col("item_doc")).select("hit_doc", "n_hit", "items")
     by_doc = materialize(spark, by_doc, "contaminated")
     near = proximity_matches(spark, docs, index, items, F.size("words") * NEAR_SPREAD)
     near = near.groupBy(F.col("doc").alias("near_doc")).agg(F.array_sort(F.collect_set("item.item_id")).alias("near_items"))
