@@ -13,6 +13,7 @@ trigram that occurs everywhere makes no large group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from re import _constants as syntax
@@ -25,6 +26,8 @@ from bidlens.workspace import materialize, spread
 
 GAP = "\0"
 MOST_ALTERNATIVES = 512
+SPAN = "struct<start:int,place:int,end:int,kind:string>"
+RUNNING_PART = 256
 
 
 @dataclass(frozen=True)
@@ -119,30 +122,54 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame | None:
     )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values`` (whole numbers) what ``combine`` makes of 0 and all values before it.
+
+    An array is copied with each element that is added, so parts of it are worked
+    off one by one, which keeps the time for many values in proportion to them.
+    """
+    zero = F.lit(0).cast("bigint")
+
+    def within(part: Column, start: Column) -> Column:
+        state = F.struct(start.alias("upto"), F.array().cast("array<bigint>").alias("out"))
+        add = lambda s, v: F.struct(combine(s["upto"], v).alias("upto"), F.concat(s["out"], F.array(s["upto"])).alias("out"))
+        return F.aggregate(part, state, add, lambda s: s["out"])
+
+    def over(all_values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(all_values), F.lit(RUNNING_PART))
+        parts = F.transform(starts, lambda at: F.slice(all_values, at, RUNNING_PART))
+        return _once(parts, lambda parts: F.flatten(F.zip_with(
+            parts, within(F.transform(parts, lambda part: F.aggregate(part, zero, combine)), zero), within
+        )))
+
+    return _once(values, lambda v: F.when(F.size(v) > 0, over(v)).otherwise(F.array().cast("array<bigint>")))
+
+
 def rule_spans(text: Column, rule: Rule, place: int) -> Column:
     """Matches of ``rule`` in ``text``: leftmost, not overlapping, as ``(start, place, end, kind)`` in code points.
 
-    The text between matches gives their offsets.
+    The lengths of the matches and of the text between them give their offsets.
     """
     pattern = F.lit(rule.pattern)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    sizes = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.measured)) if rule.measured else found, F.length)
-    pieces = F.arrays_zip(
-        F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
-        F.transform(found, F.length).alias("size"),
-        sizes.alias("measured"),
-    )
-    span = "struct<start:int,place:int,end:int,kind:string>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+    lengths = lambda texts: F.transform(texts, lambda t: F.length(t).cast("bigint"))
+    sizes = lengths(F.regexp_extract_all(text, pattern, F.lit(0)))
+    measured = lengths(F.regexp_extract_all(text, pattern, F.lit(rule.measured))) if rule.measured else sizes
+    pieces = F.arrays_zip(lengths(F.split(text, rule.pattern, -1)).alias("gap"), sizes.alias("size"), measured.alias("measured"))
 
-    def add(state: Column, piece: Column) -> Column:
-        begin = state["at"] + piece["gap"]
-        end = begin + F.coalesce(piece["size"], F.lit(0))
-        one = F.struct(begin.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        spans = F.when(piece["measured"] >= rule.least, F.concat(state["spans"], F.array(one))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def placed(pieces: Column) -> Column:
+        steps = F.transform(pieces, lambda p: p["gap"] + F.coalesce(p["size"], F.lit(0).cast("bigint")))
+        return F.zip_with(pieces, running(steps, lambda a, b: a + b), lambda p, before: F.struct(
+            (before + p["gap"]).cast("int").alias("start"), F.lit(place).alias("place"),
+            (before + p["gap"] + p["size"]).cast("int").alias("end"), F.lit(rule.kind).alias("kind"), p["measured"].alias("measured"),
+        ))
 
-    return F.aggregate(pieces, start, add, lambda state: state["spans"])
+    long_enough = F.filter(_once(pieces, placed), lambda span: span["measured"] >= rule.least)
+    return F.transform(long_enough, lambda s: F.struct(s["start"], s["place"], s["end"], s["kind"])).cast(f"array<{SPAN}>")
 
 
 def long_run(rule: Rule) -> str | None:
@@ -175,7 +202,7 @@ def find_secrets(
     else:
         # Written out, so that its size decides how the texts are joined.
         asked = texts.join(materialize(spark, indexed, "secret-candidates"), "doc_id", "left")
-    none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string>>")
+    none = F.array().cast(f"array<{SPAN}>")
     found = []
     for place, rule in enumerate(rules):
         if trigram_query(rule.pattern):
@@ -193,15 +220,22 @@ def written_spans(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by ``[kind]``; spans that overlap an earlier one are cut to what is left."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def add(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        mark = F.when(span["end"] > state["at"], F.concat(F.lit("["), span["kind"], F.lit("]"))).otherwise("")
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], between, mark).alias("out")
-        )
-
-    rest = F.aggregate(spans, start, add, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    """``text`` with each span replaced by ``[kind]``; spans that overlap an earlier one are cut to what is left.
+
+    The text is cut in its four-byte form, where a piece is found without reading what stands before it.
+    """
+    wide = F.encode(text, "UTF-32")
+    # A byte order mark is dropped when read; without one, a piece that begins with that character would lose it.
+    piece = lambda wide, start, end: F.decode(
+        F.concat(F.lit(bytearray(b"\x00\x00\xfe\xff")), F.substring(wide, start * 4 + 1, F.greatest(end - start, F.lit(0)) * 4)), "UTF-32")
+
+    def joined(wide: Column) -> Column:
+        done = running(F.transform(spans, lambda s: s["end"].cast("bigint")), lambda a, b: F.greatest(a, b))
+        parts = F.zip_with(spans, done, lambda span, upto: F.concat(
+            piece(wide, upto.cast("int"), span["start"]),
+            F.when(span["end"] > upto, F.concat(F.lit("["), span["kind"], F.lit("]"))).otherwise(""),
+        ))
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(parts, ""), piece(wide, last, F.length(text)))
+
+    return F.when(F.size(spans) > 0, _once(wide, joined)).otherwise(text)
