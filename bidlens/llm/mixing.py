@@ -44,6 +44,9 @@ def leaf_budgets(
     root; nodes it does not name weigh 1, and a weight of 0 excludes a branch.
     A leaf gets at most ``max_epochs`` times its supply.
     """
+    for path in (path for path, weight in weights.items() if weight <= 0):
+        # What an excluded branch holds must not count as supply of the nodes above it.
+        leaves = leaves.where(F.slice("path", 1, len(path)) != F.array(*map(F.lit, path)))
     named = F.create_map(*(x for path, w in weights.items() for x in (F.array(*map(F.lit, path)), F.lit(float(w)))))
     granted = leaves.limit(1).select(F.array().cast("array<string>").alias("above"), F.lit(float(budget)).alias("given"))
     for level in range(1, depth + 1):
@@ -94,7 +97,7 @@ def mix_sources(
 
     A null level is a branch of its own, called ``''``.  Texts without tokens
     fit any budget and come with their place in the order.  Repeated rows are
-    taken or left together.
+    taken or left together.  Columns of ``docs`` that are called like the added ones are replaced.
     """
     path = F.array(*(F.coalesce(level.cast("string"), F.lit("")) for level in levels))
     tokens = token_estimate() if tokens is None else tokens
@@ -131,15 +134,18 @@ def mix_sources(
         F.min("order").alias("stop")
     )
     plan = plan.join(first_left.withColumnRenamed("path", "stop_path"), F.col("path") == F.col("stop_path"), "left")
-    plan = materialize(spark, plan.select(F.struct("path", "epochs", "stop").alias("_plan")), "mixing-stops")
+    planned = "_plan"
+    while planned in (column.lower() for column in docs.columns):
+        planned += "_"
+    plan = materialize(spark, plan.select(F.struct("path", "epochs", "stop").alias(planned)), "mixing-stops")
 
     rows = spread(docs).withColumn("mix_path", path).withColumn("mix_tokens", tokens)
-    chosen = rows.join(plan, F.col("mix_path") == F.col("_plan.path"))
-    place = F.xxhash64(F.lit(seed), F.col("_plan.epochs"), F.col("doc_id"))
-    last = F.when(F.col("_plan.stop").isNull() | (place < F.col("_plan.stop")), 1).otherwise(0)
-    taken = F.col("_plan.epochs") + last
+    chosen = rows.join(plan, F.col("mix_path") == F.col(f"{planned}.path"))
+    place = F.xxhash64(F.lit(seed), F.col(f"{planned}.epochs"), F.col("doc_id"))
+    last = F.when(F.col(f"{planned}.stop").isNull() | (place < F.col(f"{planned}.stop")), 1).otherwise(0)
+    taken = F.col(f"{planned}.epochs") + last
     return (
         chosen.where(taken > 0)
         .withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), taken - 1)))
-        .drop("_plan")
+        .drop(planned)
     )

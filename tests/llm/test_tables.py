@@ -29,6 +29,51 @@ def test_shortage_goes_to_siblings_before_ancestors(spark):
     # All of a is not enough for its half: b makes up for it.
     assert budgets(spark, leaves, {("a",): 3}, 240) == {("a", "x"): 10, ("a", "y"): 100, ("b", "x"): 65, ("b", "y"): 65}
     assert budgets(spark, leaves, {("a",): 0}, 1000, 2) == {("b", "x"): 200, ("b", "y"): 200}
+    # What an excluded leaf holds is no supply: b makes up for it.
+    leaves = {("a", "x"): 900, ("a", "y"): 100, ("b", "z"): 1000}
+    assert budgets(spark, leaves, {("a", "x"): 0}, 1000) == {("a", "y"): 100, ("b", "z"): 900}
+
+
+def plain_budgets(supply, weights, given, epochs, above=()):
+    """Budgets by path: siblings share by weight, those that run out first leave their part to the others."""
+    depth, budgets = len(above), {}
+    most = Counter()
+    for path, tokens in supply.items():
+        if path[:depth] == above and all(weights.get(path[:i], 1) > 0 for i in range(1, len(path) + 1)):
+            most[path[: depth + 1]] += tokens * epochs
+    most = {node: limit for node, limit in most.items() if limit}
+    open_nodes = sorted(most, key=lambda node: most[node] / weights.get(node, 1))
+    while open_nodes:
+        node, total = open_nodes[0], sum(weights.get(n, 1) for n in open_nodes)
+        part = min(most[node], given * weights.get(node, 1) / total)
+        given -= part
+        open_nodes.pop(0)
+        if node in supply:
+            budgets[node] = int(part + 1e-6)
+        else:
+            budgets |= plain_budgets(supply, weights, part, epochs, node)
+    return budgets
+
+
+def test_mixture_matches_plain_version(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text", "lang", "source", *(
+        F.xxhash64(F.lit(17), F.lit(epoch), "doc_id").alias(f"order{epoch}") for epoch in range(3))).collect()
+    leaves = defaultdict(list)
+    for d in docs:
+        form = "note" if len(d.text or "") < 500 else "article" if len(d.text) < 10_000 else "book"
+        leaves[form, d.lang or "", d.source or ""].append((d, -(-len((d.text or "").encode()) // 4)))
+    supply = {path: sum(n for _, n in rows) for path, rows in leaves.items()}
+    budgets = plain_budgets(supply, queries.MIXTURE, sum(supply.values()) * queries.MIXTURE_SHARE, queries.MIXTURE_EPOCHS)
+    want = set()
+    for path, budget in budgets.items():
+        whole, rest = divmod(budget, supply[path])
+        want |= {(d.doc_id, *path, epoch, n) for d, n in leaves[path] for epoch in range(whole)}
+        for d, n in sorted(leaves[path], key=lambda row: row[0][f"order{whole}"]):
+            rest -= n
+            if rest < 0:
+                break
+            want.add((d.doc_id, *path, whole, n))
+    assert {tuple(r) for r in queries.source_mixture(spark, sf0001).collect()} == want
 
 
 def test_mixture_fills_leaves_in_seeded_order(spark):
@@ -52,7 +97,7 @@ def test_mixture_fills_leaves_in_seeded_order(spark):
 
 def test_mixture_of_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", None), (3, "text here", None), (None, "more text", "a"), (4, "same", "a"), (4, "same", "a")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, path string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, path string").withColumn("_Plan", F.lit(1))
     mixed = mix_sources(spark, docs, [F.col("path")], {}, 1.0)
     assert {r.text for r in mixed.collect()} >= {"text here", "more text", "same"}
     assert mix_sources(spark, docs.limit(0), [F.col("path")], {}, 1.0).count() == 0
