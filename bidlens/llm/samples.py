@@ -32,7 +32,8 @@ def labelled_sample(
     """``(text, label)`` of at most ``per_class`` training documents of each class, on the driver.
 
     Held-out rows, null labels and labels other than 0 and 1 are left out.  A
-    document with several labels counts once for each.
+    document with several labels counts once for each.  Of several texts with
+    one id only the least counts, so copies of a document never add up.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).distinct()
     known = known.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -43,6 +44,6 @@ def labelled_sample(
         for value in (0, 1)
     ]
     texts = docs.select("doc_id", "text").where((F.length("text") > 0) & (F.length("text") <= text_chars))
-    rows = texts.join(picked[0].unionByName(picked[1]), "doc_id").select(order.alias("place"), "text", "label")
-    found = rows.toPandas().sort_values(["place", "text"], kind="stable")
+    rows = texts.join(picked[0].unionByName(picked[1]), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    found = rows.select(order.alias("place"), "text", "label").toPandas().sort_values(["place", "text"], kind="stable")
     return found.groupby("label", sort=True).head(per_class)[["text", "label"]].reset_index(drop=True)

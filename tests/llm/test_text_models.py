@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import zlib
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from bidlens.llm import queries
 from bidlens.llm.html import ContentModel, extract_main_text, fit_content_model, main_text
 from bidlens.llm.quality import fit_ranking, quality_scores, text_measures
+from bidlens.llm.samples import labelled_sample
 from bidlens.llm.toxicity import WORD, Potentials, Tagger, chain_marginals, fit_tagger, toxic_spans, toxicity
 
 DOCS = "doc_id long, text string, score string, label string"
@@ -53,6 +55,29 @@ def test_ranking_prefers_the_better_text():
     assert scores[:50].min() > scores[50:].max()
 
 
+def test_ranking_fits_the_preferences_of_all_pairs():
+    """The weights learned from random pairs are those of the best fit to every pair of a good and a bad text."""
+    rng = np.random.default_rng(6)
+    good = np.arange(60) < 25
+    measures = rng.normal(size=(60, 3)) + good[:, None] * [0.8, -0.3, 0.0]
+    found = fit_ranking(measures, good, pairs=400_000)
+    x = (measures - measures.mean(0)) / measures.std(0)
+    ahead = np.array([a - b for a in x[good] for b in x[~good]])
+    weights = np.zeros(3)
+    for _ in range(3000):
+        slope = ahead.T @ (1 / (1 + np.exp(ahead @ weights))) / len(ahead)
+        weights += 0.5 * (slope - 1e-3 * weights)
+    assert np.allclose(found.weights, weights, atol=0.02)
+
+
+def test_copies_of_a_document_never_add_up_in_a_sample(spark):
+    docs = spark.range(100_000).select(F.lit(1).cast("long").alias("doc_id"), F.lit("same").alias("text"))
+    docs = docs.unionByName(spark.createDataFrame([(1, "another"), (2, "b"), (4, "c")], "doc_id long, text string"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 9)], "doc_id long, quality int")
+    found = labelled_sample(docs, labels, "quality")
+    assert sorted(found["text"]) == sorted(t for i, t in ((1, "another"), (2, "b"), (4, "c")) if zlib.crc32(str(i).encode()) % 5)
+
+
 def test_chain_marginals_match_enumeration():
     rng = np.random.default_rng(3)
     potential, moves = rng.normal(size=(1, 6)), rng.normal(size=(2, 2))
