@@ -6,15 +6,20 @@ A small classifier learns to tell a vector's partition from the vector alone.
 It then places every vector of the table in its most probable partition, and
 sends each query to several, where all candidates are compared exactly.
 
+Where a partition of a large table is itself large, a classifier of its own cuts
+it again, so the number of partitions grows with the table and their size does
+not.  Queries travel to the partitions; candidates are moved once.
+
 Equal vectors are searched once: a group of copies is represented by its
 smallest ids, as many as one result can hold.  That is exact, because ties go
-to smaller ids.  Partitions are cut into blocks of bounded size, so a partition
-that grows with the data becomes more tasks, not larger ones.
+to smaller ids.  A partition that is larger than planned is cut into blocks of
+bounded size, so it becomes more tasks, not larger ones.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import pickle
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -26,7 +31,10 @@ from bidlens.workspace import materialize, spread
 # Vectors on the driver while the partitions are learned.
 SAMPLE_VECTORS = 8192
 GRAPH_NEIGHBOURS = 10
-BLOCK_VECTORS = 4096
+# Vectors of a partition from which on it is cut again, and vectors of a block.
+PART_VECTORS = 32_768
+MOST_PARTS = 256
+BLOCK_VECTORS = 16_384
 
 
 @dataclass(frozen=True)
@@ -142,6 +150,40 @@ def probes_needed(router: Router, vectors: np.ndarray, graph: np.ndarray, held:
     return int(np.searchsorted(reached, recall * reached[-1])) + 1
 
 
+@dataclass(frozen=True)
+class Routes:
+    """A router with the number of partitions that a query enters, and routers for the partitions that are cut again."""
+
+    router: Router | None
+    probes: int = 1
+    below: dict[int, Routes] = field(default_factory=dict)
+
+    def leaves(self, vectors: np.ndarray, home: bool) -> list[list[int]]:
+        """Numbers of the smallest partitions that each vector enters, likeliest first; only the first if ``home``."""
+        if self.router is None:
+            return [[0] for _ in vectors]
+        parts = self.router.likeliest(vectors, 1 if home else self.probes)
+        found: list[list[int]] = [[] for _ in vectors]
+        for column in parts.T:
+            inner: dict[int, list[int]] = {}
+            for part in set(column.tolist()) & self.below.keys():
+                rows = np.flatnonzero(column == part)
+                inner |= dict(zip(rows.tolist(), self.below[part].leaves(vectors[rows], home)))
+            for row, part in enumerate(column.tolist()):
+                found[row] += [part + (1 + leaf) * MOST_PARTS for leaf in inner[row]] if row in inner else [part]
+        return found
+
+
+def learned_routes(vectors: np.ndarray, depth: int, recall: float) -> Routes:
+    """Routes into up to 2**``depth`` partitions; an eighth of the vectors is held out to measure how many a query needs."""
+    depth = max(0, min(depth, int(np.log2(max(1, len(vectors) // 32)))))
+    if not depth:
+        return Routes(None)
+    held = np.arange(len(vectors)) % 8 == 0
+    router = train_router(vectors[~held], depth)
+    return Routes(router, probes_needed(router, vectors, neighbour_graph(vectors, GRAPH_NEIGHBOURS), held, recall))
+
+
 def usable(vector: Column) -> Column:
     """Not null, not empty, every component finite, and not all zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
@@ -157,14 +199,35 @@ def distinct_vectors(rows: DataFrame, copies: int) -> DataFrame:
     )
 
 
-def _routes(router: Router, count: int) -> callable:
+def _placed_by(routes: Routes, home: bool) -> callable:
     @F.pandas_udf("array<int>")
-    def routes(vectors: pd.Series) -> pd.Series:
+    def leaves(vectors: pd.Series) -> pd.Series:
         if not len(vectors):
             return pd.Series([], dtype=object)
-        return pd.Series(list(router.likeliest(np.stack(vectors.to_numpy()).astype(float), count).astype(np.int32)))
+        return pd.Series(routes.leaves(np.stack(vectors.to_numpy()).astype(float), home))
+
+    return leaves
 
-    return routes
+
+def _cut_again(placed: DataFrame, routes: Routes, depth: int, recall: float, part_vectors: int, sample_vectors: int) -> Routes:
+    """``routes`` with routers for the partitions of ``placed`` that hold over ``part_vectors``, each learned in a task of its own."""
+    sizes = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}  # at most 2**depth
+    large = {part: size for part, size in sizes.items() if size > part_vectors}
+    if not large or routes.router is None:
+        return routes
+    shares = F.create_map(*(F.lit(x) for part, size in large.items() for x in (part, min(1.0, sample_vectors / size))))
+    picked = placed.withColumn("share", F.try_element_at(shares, F.col("part"))).where(
+        F.pmod(F.xxhash64("rep"), F.lit(1 << 30)) < F.col("share") * (1 << 30)
+    )
+
+    def learn(sample: pd.DataFrame) -> pd.DataFrame:
+        part, size = int(sample["part"].iloc[0]), len(sample) / sample["share"].iloc[0]
+        deep = min(depth, int(np.ceil(np.log2(size / part_vectors))))
+        learned = learned_routes(np.stack(sample.sort_values("rep")["embedding"]).astype(float), deep, recall)
+        return pd.DataFrame({"part": [part], "routes": [pickle.dumps(learned)]})
+
+    learned = picked.groupBy("part").applyInPandas(learn, "part int, routes binary").collect()
+    return Routes(routes.router, routes.probes, {r["part"]: pickle.loads(r["routes"]) for r in learned})
 
 
 def _rank_block(k: int) -> callable:
@@ -193,74 +256,47 @@ def _rank_block(k: int) -> callable:
     return rank
 
 
-def nearest_neighbours(
-    spark: SparkSession,
-    vectors: DataFrame,
-    is_query: Column,
-    k: int = 10,
-    depth: int = 5,
-    recall: float = 0.95,
-    sample_vectors: int = SAMPLE_VECTORS,
+def _search(
+    spark: SparkSession, rows: DataFrame, unique: DataFrame, is_query: Column, k: int, recall: float,
+    part_vectors: int, sample_vectors: int,
 ) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the nearest ``k`` found for every row where ``is_query`` holds.
-
-    ``vectors`` has ``vec_id`` (long) and ``embedding`` (array of numbers).
-    ``score`` is the Euclidean distance in double precision; ties go to the
-    smaller id, and a row is never its own neighbour.  The router is trained on
-    at most ``sample_vectors`` distinct vectors, 2**``depth`` partitions are
-    made, and a query looks into as many of them as hold a share ``recall`` of the
-    neighbours in a held-out eighth of the sample: few where the vectors form
-    clusters, most where they do not.
-
-    Rows with a null id and vectors that are null, empty, all zero, of another
-    length than most of the sample, or hold null or non-finite components take
-    no part.  Exact repeats of a row count once.  Other columns are ignored.
-    """
-    rows = spread(vectors.select("vec_id", "embedding")).where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-    unique = materialize(spark, distinct_vectors(rows, k + 1), "vectors")
+    """:func:`nearest_neighbours` among distinct vectors of one length."""
+    size = unique.count()
     sample = unique.orderBy(F.xxhash64("rep"), "rep").limit(sample_vectors).select("embedding").toPandas()["embedding"]
-    result = "query_id long, rank int, vec_id long, score double"
-    if not len(sample):
-        return spark.createDataFrame([], result)
-    length = int(sample.map(len).mode()[0])
-    unique = unique.where(F.size("embedding") == length)
-    trained = np.stack(sample[sample.map(len) == length]).astype(float)
-    depth = max(0, min(depth, int(np.log2(max(1, len(trained) // 32)))))
-    parts = F.array(F.lit(0))
-    if depth:
-        held = np.arange(len(trained)) % 8 == 0
-        router = train_router(trained[~held], depth)
-        graph = neighbour_graph(trained, GRAPH_NEIGHBOURS)
-        parts = _routes(router, probes_needed(router, trained, graph, held, recall))(F.col("embedding"))
-
-    placed = materialize(spark, unique.withColumn("parts", parts), "vectors-placed")
-    home = placed.select("rep", "embedding", F.col("parts")[0].alias("part"))
-    # One row per partition, of which there are 2**depth.
-    sizes = {r["part"]: r["count"] for r in home.groupBy("part").count().collect()}
-    blocks = F.element_at(
-        F.create_map(*(F.lit(int(x)) for p in range(1 << depth) for x in (p, -(-sizes.get(p, 1) // BLOCK_VECTORS)))),
-        F.col("part"),
-    )
+    depth = int(np.clip(np.ceil(np.log2(size / part_vectors)), 5, np.log2(MOST_PARTS)))
+    twice = size > part_vectors << depth
+    # Both levels together reach the recall asked for.
+    level = recall**0.5 if twice else recall
+    routes = learned_routes(np.stack(sample).astype(float), depth, level)
+    home = lambda: unique.select("rep", "embedding", _placed_by(routes, True)("embedding")[0].alias("part"))
+    placed = materialize(spark, home(), "vectors-placed")
+    if twice:
+        routes = _cut_again(placed, routes, depth, level, part_vectors, sample_vectors)
+        placed = materialize(spark, home(), "vectors-placed-again")
+
     asked = rows.where(is_query).join(
-        placed.select(F.col("embedding").alias("known"), F.col("rep").alias("query")),
-        F.col("embedding") == F.col("known"),
+        unique.select(F.col("embedding").alias("known"), F.col("rep").alias("query")), F.col("embedding") == F.col("known")
     ).select(F.col("vec_id").alias("query_id"), "query").distinct()
     asked = materialize(spark, asked, "queries")
-    queries = placed.join(asked.select("query").distinct(), F.col("rep") == F.col("query"), "left_semi").select(
-        F.col("rep").alias("query"), "embedding", F.explode("parts").alias("part")
-    )
-    queries = queries.withColumn("share", F.pmod(F.xxhash64("query"), F.ceil(blocks / 8)).cast("int"))
-    queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
+    searched = unique.join(asked.select("query").distinct(), F.col("rep") == F.col("query"), "left_semi")
+    queries = searched.select(F.col("rep").alias("query"), "embedding", F.explode(_placed_by(routes, False)("embedding")).alias("part"))
     queries = materialize(spark, queries, "routed-queries")
-    shares = F.explode(F.sequence(F.lit(0), (F.ceil(blocks / 8) - 1).cast("int")))
-    candidates = home.withColumn("block", F.pmod(F.xxhash64("rep"), blocks).cast("int")).withColumn("share", shares)
+    # Candidates are copied only where one task could not hold all queries of a partition.
+    parts_of = lambda df, name: df.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias(name))
+    cuts = materialize(spark, parts_of(placed, "blocks").join(parts_of(queries, "shares"), "part"), "partition-sizes")
+    one_of = lambda key, count: F.pmod(F.xxhash64(key), F.col(count)).cast("int")
+    each_of = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    queries = queries.join(cuts, "part").select("part", "query", "embedding", one_of("query", "shares").alias("share"),
+                                                each_of("blocks").alias("block"))
+    candidates = placed.join(cuts, "part").select("part", "rep", "embedding", one_of("rep", "blocks").alias("block"),
+                                                  each_of("shares").alias("share"))
     keys = ["part", "block", "share"]
     near = queries.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(
         _rank_block(k + 1), "query long, rep long, score double"
     )
     best = Window.partitionBy("query").orderBy("score", "rep")
     near = near.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= k + 1)
-    copies = placed.select(F.col("rep").alias("found"), "ids")
+    copies = unique.select(F.col("rep").alias("found"), "ids")
     near = materialize(
         spark,
         near.join(copies, F.col("rep") == F.col("found")).select("query", "score", F.explode("ids").alias("vec_id")),
@@ -274,3 +310,36 @@ def nearest_neighbours(
         .where(F.col("rank") <= k)
         .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
     )
+
+
+def nearest_neighbours(
+    spark: SparkSession,
+    vectors: DataFrame,
+    is_query: Column,
+    k: int = 10,
+    recall: float = 0.95,
+    part_vectors: int = PART_VECTORS,
+    sample_vectors: int = SAMPLE_VECTORS,
+) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: the nearest ``k`` found for every row where ``is_query`` holds.
+
+    ``vectors`` has ``vec_id`` (long) and ``embedding`` (array of numbers).
+    ``score`` is the Euclidean distance in double precision; ties go to the
+    smaller id, and a row is never its own neighbour.  Routers are trained on at
+    most ``sample_vectors`` distinct vectors each and make partitions of about
+    ``part_vectors``, 32 at least.  A query looks into as many as hold a share
+    ``recall`` of the neighbours in a held-out eighth of the sample: few where
+    the vectors form clusters, most where they do not.
+
+    Rows with a null id and vectors that are null, empty, all zero, or hold null
+    or non-finite components take no part.  Vectors of different lengths are
+    searched apart.  Exact repeats of a row count once.  Other columns are ignored.
+    """
+    rows = spread(vectors.select("vec_id", "embedding")).where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
+    unique = materialize(spark, distinct_vectors(rows, k + 1), "vectors")
+    lengths = sorted(r["length"] for r in unique.select(F.size("embedding").alias("length")).distinct().collect())
+    found = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for length in lengths:
+        alike = [df.where(F.size("embedding") == length) for df in (rows, unique)]
+        found = found.unionByName(_search(spark, *alike, is_query, k, recall, part_vectors, sample_vectors))
+    return found

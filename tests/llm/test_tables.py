@@ -186,17 +186,34 @@ def test_nearest_vectors_recall_and_scores(spark, sf001):
     assert np.mean(hits) >= 0.9
 
 
+def test_large_partitions_are_cut_again(spark):
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(200, 8)) * 5
+    vectors = centres[rng.integers(0, 200, 12_000)] + rng.normal(size=(12_000, 8)) * 0.3
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in nearest_neighbours(spark, rows, F.col("vec_id") % 50 == 0, part_vectors=40, sample_vectors=4096).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = []
+    for query in range(0, 12_000, 50):
+        distance = ((vectors - vectors[query]) ** 2).sum(1)
+        distance[query] = np.inf
+        hits.append(len(set(np.argsort(distance)[:10].tolist()) & found[query]) / 10)
+    assert np.mean(hits) >= 0.9
+
+
 def test_nearest_vectors_of_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     same = [(i, [1.0, 0.0], 0) for i in range(1, 30)]
     rows = [*same, (100, [1.0, 0.0], 0), (100, [1.0, 0.0], 0), (200, [3.0, 0.0], 0), (300, None, 0), (301, [0.0, 0.0], 0),
-            (302, [nan, 1.0], 0), (303, [inf, 1.0], 0), (304, [None, 1.0], 0), (305, [1.0], 0), (None, [1.0, 1.0], 0), (306, [], 0)]
+            (302, [nan, 1.0], 0), (303, [inf, 1.0], 0), (304, [None, 1.0], 0), (305, [1.0], 0), (400, [4.0], 0), (None, [1.0, 1.0], 0), (306, [], 0)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, rank int")
     found = nearest_neighbours(spark, vectors, F.col("vec_id") % 100 == 0, k=10).collect()
     for query, distance in ((100, 0.0), (200, 2.0)):
         near = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
         assert near == [(i, i, distance) for i in range(1, 11)]
-    assert {r.query_id for r in found} == {100, 200}
+    assert [(r.rank, r.vec_id, r.score) for r in found if r.query_id == 400] == [(1, 305, 3.0)]
+    assert {r.query_id for r in found} == {100, 200, 400}
     assert nearest_neighbours(spark, vectors.limit(0), F.lit(True)).count() == 0
 
 
