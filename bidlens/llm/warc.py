@@ -45,8 +45,9 @@ def stored_once(spark: SparkSession, pages: DataFrame, min_revisit_bytes: int =
 
     ``first_id`` is the smallest ``page_id`` with the same payload when the
     payload has at least ``min_revisit_bytes`` bytes, else the row's own.  A
-    null ``html`` is an empty payload.  The smallest ids are written out before
-    the join, so that a payload shared by a large part of the rows is split.
+    null ``html`` is an empty payload.  Only digests that occur more than once are
+    looked up.  They are written out first, so Spark knows whether they are few
+    enough to broadcast; if not, a payload shared by a large part of the rows is split.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = spread(pages.select("page_id", "url", "html")).select(
@@ -54,13 +55,15 @@ def stored_once(spark: SparkSession, pages: DataFrame, min_revisit_bytes: int =
     )
     first = materialize(
         spark,
-        rows.groupBy(F.col("sha1").alias("first_sha1")).agg(F.min("page_id").alias("first_id")),
+        rows.groupBy(F.col("sha1").alias("first_sha1"))
+        .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1).drop("copies"),
         "warc-first",
     )
-    joined = rows.join(first, rows["sha1"] == first["first_sha1"]).drop("first_sha1")
+    joined = rows.join(first, rows["sha1"] == first["first_sha1"], "left").drop("first_sha1")
     size = F.octet_length("payload").cast("long")
     return joined.withColumn("payload_bytes", size).withColumn(
-        "first_id", F.when(size >= min_revisit_bytes, F.col("first_id")).otherwise(F.col("page_id"))
+        "first_id", F.when(size >= min_revisit_bytes, F.coalesce("first_id", "page_id")).otherwise(F.col("page_id"))
     )
 
 
