@@ -3,8 +3,8 @@
 The index stores, for every word that occurs in a benchmark, each document and
 position it has in the training texts.  Every distinct window of the passages is
 looked up from its rarest words: their position lists, shifted by the words'
-places in the window, must meet on one start.  Only there is the text compared
-word by word.  Passages with words inserted or reordered are looked up alike:
+places in the passage, must meet on one alignment.  Only there is the text
+compared word by word.  Passages with words inserted or reordered are looked up alike:
 their rarest words must stand near each other, then the text around them must
 hold the rest.  The work grows with the text, also where it repeats itself.
 
@@ -25,6 +25,8 @@ from bidlens.workspace import materialize, spread
 # Words are runs of digits, ASCII letters and all characters beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 13
+# Neighbouring windows that are aligned with a document together.
+PASSAGE_WINDOWS = 64
 # Rarest words of a window whose positions must agree before its text is compared.
 ANCHORS = 2
 # The same for a whole passage in any order, where fewer places are excluded by each word.
@@ -61,56 +63,73 @@ def positional_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return found.join(vocabulary, "word").select("doc", "word", "pos").unionByName(ends)
 
 
-def passage_windows(items: DataFrame, window_words: int) -> DataFrame:
-    """``(item, window_words)``: each distinct run of ``window_words`` words of each item; shorter items are one run."""
+def item_windows(items: DataFrame, window_words: int) -> DataFrame:
+    """``(item, first, window_words)``: each run of ``window_words`` words of each item; shorter items are one run."""
     length = F.least(F.size("words"), F.lit(window_words))
     runs = F.transform(F.sequence(F.lit(1), F.size("words") - length + 1), lambda at: F.slice("words", at, length))
-    return items.where(F.size("words") > 0).select("item", F.explode(runs).alias("window_words")).distinct()
+    return items.where(F.size("words") > 0).select("item", F.posexplode(runs).alias("first", "window_words"))
 
 
-def window_anchors(windows: DataFrame, counts: DataFrame) -> DataFrame:
-    """``(window, at, word, mark, all_marks)``: the rarest words of each window with their places, each with a bit of its own.
+def distinct_windows(windows: DataFrame) -> DataFrame:
+    """``(window, window_words, passage, offset)``: each distinct window once, at one of the places where it stands.
 
-    ``windows`` has ``window`` and ``window_words``; ``counts`` how often each ``word`` occurs in the index.  Windows
-    with a word that never occurs are left out.
+    ``passage`` names up to :data:`PASSAGE_WINDOWS` neighbouring windows of an item; ``offset`` counts from its first word.
     """
-    placed = windows.select("window", F.size("window_words").alias("size"), F.posexplode("window_words").alias("at", "word"))
+    place = windows.groupBy("window_words").agg(F.min(F.struct("item", "first")).alias("place"))
+    part = F.floor(F.col("place.first") / PASSAGE_WINDOWS)
+    return place.select(
+        F.monotonically_increasing_id().alias("window"), "window_words",
+        F.xxhash64("place.item", part).alias("passage"), (F.col("place.first") % PASSAGE_WINDOWS).alias("offset"),
+    )
+
+
+def passage_anchors(windows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(passage, at, word, needed)``: the rarest words of each window, placed in its passage.
+
+    ``counts`` says how often each ``word`` occurs in the index.  Windows with a
+    word that never occurs are left out.  ``needed`` is the number of anchors that must agree.
+    """
+    placed = windows.select(
+        "window", "passage", "offset", F.size("window_words").alias("size"), F.posexplode("window_words").alias("at", "word")
+    )
     window = Window.partitionBy("window")
     present = F.count(F.lit(1)).over(window)
     rarest = placed.join(counts, "word").withColumn("present", present).where(F.col("present") == F.col("size"))
     rarest = rarest.withColumn("rank", F.row_number().over(window.orderBy("count", "at"))).where(F.col("rank") <= ANCHORS)
-    return rarest.select("window", "at", "word", *_marks(ANCHORS))
-
-
-def _marks(most: int) -> list[Column]:
-    """A bit for each ``rank``, and all bits of a group of ``size`` words, of which at most ``most`` have one."""
-    return [F.pow(F.lit(2), F.col("rank") - 1).cast("int").alias("mark"),
-            (F.pow(F.lit(2), F.least("size", F.lit(most))) - 1).cast("int").alias("all_marks")]
+    return rarest.select(
+        "passage", (F.col("offset") + F.col("at")).alias("at"), "word", F.least("size", F.lit(ANCHORS)).alias("needed")
+    ).distinct()
 
 
 def phrase_matches(spark: SparkSession, docs: DataFrame, index: DataFrame, windows: DataFrame) -> DataFrame:
     """``(doc, window, start, length)``: every place where one of ``windows`` stands in a document word by word."""
     counts = index.where(F.col("word").isNotNull()).groupBy("word").count()
-    anchors = materialize(spark, window_anchors(windows, counts), "anchors")
+    anchors = materialize(spark, passage_anchors(windows, counts), "anchors")
     aligned = (
         index.join(anchors, "word")
-        .groupBy("doc", "window", (F.col("pos") - F.col("at")).alias("start"), "all_marks")
-        .agg(F.bit_or("mark").alias("met"))
-        .where((F.col("met") == F.col("all_marks")) & (F.col("start") >= 0))
+        .groupBy("doc", "passage", (F.col("pos") - F.col("at")).alias("shift"))
+        .agg(F.count_distinct("at").alias("met"), F.max("needed").alias("needed"))
+        .where(F.col("met") >= F.col("needed"))
     )
-    sized = aligned.join(windows.select("window", F.size("window_words").alias("length")), "window")
-    # A document has at most a few places per word, so this list is bounded by its text.
-    places = sized.groupBy(F.col("doc").alias("known")).agg(F.collect_list(F.struct("window", "start", "length")).alias("places"))
+    # A document has at most a few alignments per word, so this list is bounded by its text.
+    places = aligned.groupBy(F.col("doc").alias("known")).agg(F.collect_list(F.struct("passage", "shift")).alias("places"))
     places = materialize(spark, places, "alignments")
+    longest = PASSAGE_WINDOWS + windows.agg(F.coalesce(F.max(F.size("window_words")), F.lit(0))).first()[0]
     texts = docs.select(document_key().alias("doc"), "text").join(places, F.col("doc") == F.col("known"))
     pieces = texts.select("doc", "places", word_array(F.col("text")).alias("words")).select(
         "doc",
         F.explode(F.transform("places", lambda p: F.struct(
-            p["window"].alias("window"), p["start"].alias("start"), p["length"].alias("length"),
-            F.slice("words", p["start"] + 1, p["length"]).alias("there"),
+            p["passage"].alias("passage"), p["shift"].alias("shift"),
+            F.slice("words", F.greatest(p["shift"], F.lit(0)) + 1, longest).alias("there"),
         ))).alias("place"),
     ).select("doc", "place.*")
-    return pieces.join(windows, "window").where(F.col("there") == F.col("window_words")).select("doc", "window", "start", "length")
+    asked = windows.groupBy("passage").agg(F.collect_list(F.struct("window", "offset", "window_words")).alias("asked"))
+    skipped = F.greatest(-F.col("shift"), F.lit(0))  # words of the passage before the document's first
+    same = F.filter("asked", lambda w: (w["offset"] >= skipped) & (
+        F.slice("there", F.greatest(w["offset"] - skipped, F.lit(0)) + 1, F.size(w["window_words"])) == w["window_words"]))
+    found = pieces.join(asked, "passage").select("doc", "shift", F.explode(F.transform(same, lambda w: F.struct(
+        w["window"].alias("window"), w["offset"].alias("offset"), F.size(w["window_words"]).alias("length")))).alias("w"))
+    return found.select("doc", "w.window", (F.col("shift") + F.col("w.offset")).alias("start"), "w.length")
 
 
 def near_anchors(items: DataFrame, counts: DataFrame, reach: Column) -> DataFrame:
@@ -124,7 +143,10 @@ def near_anchors(items: DataFrame, counts: DataFrame, reach: Column) -> DataFram
     placed = placed.join(counts, "word").withColumn("present", F.count(F.lit(1)).over(window))
     rank = F.row_number().over(window.orderBy("count", "word"))
     rarest = placed.where(F.col("present") == F.col("size")).withColumn("rank", rank).where(F.col("rank") <= NEAR_ANCHORS)
-    return rarest.select("item", "reach", "word", *_marks(NEAR_ANCHORS))
+    return rarest.select(
+        "item", "reach", "word", F.pow(F.lit(2), F.col("rank") - 1).cast("int").alias("mark"),
+        (F.pow(F.lit(2), F.least("size", F.lit(NEAR_ANCHORS))) - 1).cast("int").alias("all_marks"),
+    )
 
 
 def proximity_matches(
@@ -213,14 +235,15 @@ def contamination(
     )
     vocabulary = materialize(spark, items.select(F.explode("words").alias("word")).distinct(), "vocabulary")
     index = materialize(spark, positional_index(spread(docs.select("doc_id", "text")), vocabulary), "positions")
-    named = materialize(spark, passage_windows(items, window_words), "item-windows")
-    windows = named.select("window_words").distinct().withColumn("window", F.monotonically_increasing_id())
-    windows = materialize(spark, windows, "windows")
+    named = materialize(spark, item_windows(items, window_words), "item-windows")
+    windows = materialize(spark, distinct_windows(named), "windows")
     hits = materialize(spark, phrase_matches(spark, docs, index, windows), "passages")
     positions = F.flatten(F.transform(F.collect_set(F.struct("start", "length")),
                                       lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1)))
     n_hit = hits.groupBy(F.col("doc").alias("hit_doc")).agg(F.size(F.array_distinct(positions)).alias("n_hit"))
-    found = hits.select("doc", "window").distinct().join(windows, "window").join(named, "window_words")
+    found = hits.select("doc", "window").distinct().join(windows, "window").join(
+        named.select("item", "window_words").distinct(), "window_words"
+    )
     found = found.groupBy(F.col("doc").alias("item_doc")).agg(F.array_sort(F.collect_set("item.item_id")).alias("items"))
     by_doc = n_hit.join(found, F.col("hit_doc") == F.col("item_doc")).select("hit_doc", "n_hit", "items")
     by_doc = materialize(spark, by_doc, "contaminated")
