@@ -13,6 +13,10 @@ share a grid point within ``ceil(k / 2)`` of both.  An equality join on those
 shared points therefore finds every candidate, and the bits are compared
 inside the join, so only true links leave it.
 
+Grid points alone become crowded as documents grow in number.  Of ``k + 1``
+blocks of bits, ``k`` differing bits leave one as it is, so the join also asks
+for an equal block and takes the bit counts of the segments outside it.
+
 Equal fingerprints (exact copies, boilerplate, empty texts) are collapsed
 before the join; a fingerprint carried by a third of all documents is one row.
 """
@@ -71,37 +75,63 @@ def fingerprint_column(text: Column, shingle_words: int) -> Column:
     return fingerprints(text)
 
 
+def segment_blocks(max_bits: int) -> list[range]:
+    """The segments cut into ``max_bits + 1`` blocks of nearly equal size."""
+    cuts = [SEGMENTS * i // (max_bits + 1) for i in range(max_bits + 2)]
+    return [range(start, end) for start, end in zip(cuts, cuts[1:])]
+
+
 def grid_offsets(max_bits: int) -> tuple[int, list[int]]:
-    """Number base of a grid point's digits, and the steps to all points within ``ceil(max_bits / 2)``."""
+    """Number base of a grid point's digits, and the steps to all points within ``ceil(max_bits / 2)``.
+
+    A point has a digit for each segment outside the smallest block.
+    """
     reach = (max_bits + 1) // 2
     base = SEGMENT_BITS + 1 + 2 * reach
     if base**SEGMENTS >= 1 << 62:
         raise ValueError(f"max_bits={max_bits} is too large for 64-bit grid points")
+    digits = SEGMENTS - min(map(len, segment_blocks(max_bits)))
     offsets = {0}
     for _ in range(reach):
-        offsets |= {o + sign * base**i for o in offsets for i in range(SEGMENTS) for sign in (1, -1)}
+        offsets |= {o + sign * base**i for o in offsets for i in range(digits) for sign in (1, -1)}
     return base, sorted(offsets)
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """``(src, dst)``: pairs of distinct ``fingerprint`` values that differ in at most ``max_bits`` bits."""
+def grid_places(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(fingerprint, block, point)``: where each fingerprint meets those within ``max_bits`` bits.
+
+    ``block`` holds the bits of one block; ``point`` is a grid point near the bit
+    counts of the other segments, with the block's number as its highest digit.
+    """
     base, offsets = grid_offsets(max_bits)
     value = F.col("fingerprint")
     mask = (1 << SEGMENT_BITS) - 1
-    point = F.lit(0).cast("long")
-    for i in range(SEGMENTS):
-        segment = F.shiftrightunsigned(value, i * SEGMENT_BITS).bitwiseAND(F.lit(mask))
-        point = point + F.bit_count(segment).cast("long") * F.lit(base**i)
-    reached = prints.select("fingerprint", point.alias("point")).select(
-        "fingerprint", F.explode(F.array(*(F.col("point") + F.lit(o) for o in offsets))).alias("point")
-    )
-    left, right = reached.alias("l"), reached.alias("r")
+    counts = [
+        F.bit_count(F.shiftrightunsigned(value, i * SEGMENT_BITS).bitwiseAND(F.lit(mask))).cast("long")
+        for i in range(SEGMENTS)
+    ]
+    places = []
+    for number, held in enumerate(segment_blocks(max_bits)):
+        point = F.lit(number * base ** (SEGMENTS - 1)).cast("long")
+        for digit, i in enumerate(i for i in range(SEGMENTS) if i not in held):
+            point = point + counts[i] * F.lit(base**digit)
+        bits = F.shiftrightunsigned(value, held.start * SEGMENT_BITS)
+        if len(held) < SEGMENTS:
+            bits = bits.bitwiseAND(F.lit((1 << len(held) * SEGMENT_BITS) - 1))
+        places.append(F.struct(bits.alias("block"), point.alias("point")))
+    met = prints.select("fingerprint", F.inline(F.array(*places)))
+    steps = F.explode(F.lit(offsets).cast("array<long>")).alias("step")
+    return met.select("*", steps).select("fingerprint", "block", (F.col("point") + F.col("step")).alias("point"))
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(src, dst)``: pairs of distinct ``fingerprint`` values that differ in at most ``max_bits`` bits."""
+    places = grid_places(prints, max_bits)
+    left, right = places.alias("l"), places.alias("r")
+    same_place = (F.col("l.block") == F.col("r.block")) & (F.col("l.point") == F.col("r.point"))
     close = F.bit_count(F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))) <= max_bits
     return (
-        left.join(
-            right,
-            (F.col("l.point") == F.col("r.point")) & (F.col("l.fingerprint") < F.col("r.fingerprint")) & close,
-        )
+        left.join(right, same_place & (F.col("l.fingerprint") < F.col("r.fingerprint")) & close)
         .select(F.col("l.fingerprint").alias("src"), F.col("r.fingerprint").alias("dst"))
         .distinct()
     )
