@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REQUEST = 1
+# Room for rounding errors, so that a price of three digits stays as it is.
+SLACK = 1e-12
 
 
 def price_unit(price: Column) -> Column:
@@ -44,7 +46,7 @@ def win_rates(seen: DataFrame, group: str) -> DataFrame:
     """
     unit = price_unit(F.col("price"))
     steps = F.col("price") / unit
-    level = F.when(F.col("won"), F.ceil(steps)).otherwise(F.floor(steps)) * unit
+    level = F.when(F.col("won"), F.ceil(steps * (1 - SLACK))).otherwise(F.floor(steps * (1 + SLACK))) * unit
     levels = seen.groupBy(group, level.alias("price")).agg(
         F.count_if("won").alias("wins"), F.count(F.lit(1)).alias("auctions")
     )

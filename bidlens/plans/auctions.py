@@ -21,7 +21,7 @@ WITH a AS (SELECT adplatformproviderid AS p, coalesce(iswin = 1, false) AS won,
            FROM bid_log WHERE requestmode = 1 AND iseffective = 1 AND isbid = 1 AND bidprice > 0 AND bidprice < 'Infinity'::DOUBLE
              AND (iswin IS DISTINCT FROM 1 OR (winprice > 0 AND winprice <= bidprice))),
 u AS (SELECT *, pow(10.0::DOUBLE, greatest(floor(log10(price)), -6) - 2) AS unit FROM a),
-l AS (SELECT p, won, CASE WHEN won THEN ceil(price / unit) ELSE floor(price / unit) END * unit AS price FROM u),
+l AS (SELECT p, won, CASE WHEN won THEN ceil(price / unit * (1 - 1e-12)) ELSE floor(price / unit * (1 + 1e-12)) END * unit AS price FROM u),
 w AS (SELECT p, price, count(*) AS wins FROM l WHERE won GROUP BY p, price),
 r AS (SELECT w.p, w.price, any_value(w.wins) AS wins, count(*) AS at_risk
       FROM w JOIN l ON l.p IS NOT DISTINCT FROM w.p AND l.price >= w.price GROUP BY w.p, w.price),

@@ -38,6 +38,13 @@ def test_a_price_that_all_win_at_is_certain(spark):
     assert win_rates(seen.limit(0), "k").count() == 0
 
 
+def test_prices_of_three_digits_stay_as_they_are(spark):
+    prices = [n / 1000 for n in range(100, 1000)]
+    seen = spark.createDataFrame([("k", won, p) for p in prices for won in (True, False)], "k string, won boolean, price double")
+    rows = sorted((round(r.price, 9), r.wins, r.at_risk) for r in win_rates(seen, "k").collect())
+    assert rows == [(p, 1, 2 * (900 - i)) for i, p in enumerate(prices)]
+
+
 def test_estimate_finds_the_price_distribution_behind_censored_bids(spark):
     rng = random.Random(3)
     needed = [rng.uniform(100, 999) for _ in range(20_000)]
