@@ -127,7 +127,8 @@ def grid_places(prints: DataFrame, max_bits: int) -> DataFrame:
 def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """``(src, dst)``: pairs of distinct ``fingerprint`` values that differ in at most ``max_bits`` bits."""
     places = grid_places(prints, max_bits)
-    left, right = places.alias("l"), places.alias("r")
+    # Each fingerprint has dozens of places, which Spark's size estimate misses: it would broadcast them all.
+    left, right = places.alias("l"), places.alias("r").hint("merge")
     same_place = (F.col("l.block") == F.col("r.block")) & (F.col("l.point") == F.col("r.point"))
     close = F.bit_count(F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))) <= max_bits
     return (
