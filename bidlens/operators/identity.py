@@ -212,20 +212,12 @@ def changed_components(old: DataFrame, current: DataFrame) -> DataFrame:
     return moved.select("old_component", "new_component", "members")
 
 
-def unified_profiles(
-    occurrences: DataFrame, components: DataFrame, key: str = "user_key"
-) -> DataFrame:
+def unified_profiles(occurrences: DataFrame, components: DataFrame) -> DataFrame:
     """Per (component, tag) summed weight; each member key is also a tag of its component with weight 0.
 
-    Tag weights are summed per key first (a partial aggregate), then joined
-    to the component labels and summed again together with the member rows,
-    so tags never enter the graph iteration.
+    ``occurrences`` has ``component``, ``tag`` and ``weight``.
     """
-    per_key = occurrences.groupBy(key, "tag").agg(F.sum("weight").alias("weight"))
-    labelled = per_key.join(components.withColumnRenamed("user_key", key), key).select(
-        "component", "tag", "weight"
-    )
     members = components.select("component", F.col("user_key").alias("tag"), F.lit(0).cast("long").alias("weight"))
-    return labelled.unionByName(members).groupBy("component", "tag").agg(
+    return occurrences.select("component", "tag", "weight").unionByName(members).groupBy("component", "tag").agg(
         F.sum("weight").cast("long").alias("weight")
     )

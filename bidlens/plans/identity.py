@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.functions.geo import WIDE_BOX
+from bidlens.functions.geo import NARROW_BOX, WIDE_BOX
 from bidlens.functions.times import request_time
 from bidlens.operators.identity import (
     changed_components,
@@ -19,9 +19,9 @@ from bidlens.operators.identity import (
     unified_profiles,
 )
 from bidlens.operators.profiles import pack_profiles
-from bidlens.operators.tags import ALL_FAMILIES, tag_occurrences
+from bidlens.operators.tags import ALL_FAMILIES, TagRule, no_tags, tag_occurrences
 from bidlens.plans.inputs import bid_log, dictionary, stop_word_table, store_path, table
-from bidlens.plans.profiling import DEFAULT_PROFILE_DAY, code_occurrences, profile_history_unpack, store_profiles
+from bidlens.plans.profiling import DEFAULT_PROFILE_DAY, profile_history_unpack, store_profiles
 from bidlens.workspace import materialize
 from bidlens.plans import sql_text as _s
 
@@ -85,31 +85,39 @@ def person_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _merged(spark: SparkSession, data_dir: str, occurrences: DataFrame, store_name: str, day: str) -> DataFrame:
-    components = device_id_components(spark, data_dir)
-    merged = materialize(spark, unified_profiles(occurrences, components), store_name)
-    store_profiles(spark, merged, store_path(spark, data_dir, store_name), day, key="component")
-    return merged
-
-
-def unified_profiles_store(spark: SparkSession, data_dir: str, day: str = DEFAULT_PROFILE_DAY) -> DataFrame:
-    """Code-vocabulary profiles with business areas merged per person, plus member keys at weight 0."""
-    occurrences = code_occurrences(spark, data_dir, with_areas=True)
-    return _merged(spark, data_dir, occurrences, "merged_profiles", day)
+def _merged(spark: SparkSession, data_dir: str, vocabulary: str, area_box, name: str) -> DataFrame:
+    """Tag profiles merged per person, stored as ``name``.
 
-
-def unified_profiles_labels_store(spark: SparkSession, data_dir: str, day: str = DEFAULT_PROFILE_DAY) -> DataFrame:
-    """Label-vocabulary variant, with business areas from the wider box, merged per person."""
+    Rows learn their person before they become tags: a row is moved once, where
+    its dozens of tags would be moved for their device and again for the person.
+    """
+    people = materialize(spark, device_id_components(spark, data_dir), "components")
     occurrences = tag_occurrences(
         bid_log(spark, data_dir),
         list(ALL_FAMILIES) + ["business_area"],
-        "labels",
+        vocabulary,
         dictionary=dictionary(spark, data_dir),
         stop_words=stop_word_table(spark, data_dir),
         area_cache=table(spark, data_dir, "area_cache"),
-        area_box=WIDE_BOX,
+        area_box=area_box,
+        rules=[TagRule(no_tags, prepare=lambda rows: rows.join(people, "user_key"))],
+        keep_columns=["component"],
     )
-    return _merged(spark, data_dir, occurrences, "merged_profiles_labels", day)
+    return materialize(spark, unified_profiles(occurrences, people), name)
+
+
+def unified_profiles_store(spark: SparkSession, data_dir: str, day: str = DEFAULT_PROFILE_DAY) -> DataFrame:
+    """Code-vocabulary profiles with business areas merged per person, plus member keys at weight 0."""
+    merged = _merged(spark, data_dir, "codes", NARROW_BOX, "merged_profiles")
+    store_profiles(spark, merged, store_path(spark, data_dir, "merged_profiles"), day, key="component")
+    return merged
+
+
+def unified_profiles_labels_store(spark: SparkSession, data_dir: str, day: str = DEFAULT_PROFILE_DAY) -> DataFrame:
+    """Label-vocabulary variant, with business areas from the wider box, merged per person."""
+    merged = _merged(spark, data_dir, "labels", WIDE_BOX, "merged_profiles_labels")
+    store_profiles(spark, merged, store_path(spark, data_dir, "merged_profiles_labels"), day, key="component")
+    return merged
 
 
 def preview(merged: DataFrame, n: int = 20) -> DataFrame:
@@ -125,9 +133,7 @@ def preview(merged: DataFrame, n: int = 20) -> DataFrame:
 
 def unified_profiles_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first 20 merged profiles by component, packed as ``tag,weight,...``."""
-    merged = unified_profiles(code_occurrences(spark, data_dir, with_areas=True),
-                              device_id_components(spark, data_dir))
-    return preview(merged, n)
+    return preview(_merged(spark, data_dir, "codes", NARROW_BOX, "merged-preview"), n)
 
 
 # ---- expected-result SQL (DuckDB) ---------------------------------------------------------------

@@ -182,3 +182,13 @@ def test_split_of_over_merged_people(spark, sf001, odd):
         people = union_find({k for keys in rest for k in keys}, [(keys[0], k) for keys in rest for k in keys])
         found = {tuple(r) for r in identity.overmerged_person_split(spark, data).collect()}
         assert found == {(components[k], k, p) for k, p in people.items() if components[k] in merged}
+
+
+def test_merging_profiles_moves_tags_once(spark):
+    from bidlens.operators.identity import unified_profiles
+
+    occurrences = spark.createDataFrame([("a", "t", 2), ("a", "t", 1), ("c", "u", 1)], "component string, tag string, weight long")
+    people = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c")], "user_key string, component string")
+    merged = unified_profiles(occurrences, people)
+    assert sorted(map(tuple, merged.collect())) == [("a", "a", 0), ("a", "b", 0), ("a", "t", 3), ("c", "c", 0), ("c", "u", 1)]
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
