@@ -122,9 +122,10 @@ def upsert_profile_days(spark: SparkSession, new_rows: DataFrame, path: str) ->
     partition becomes the new rows plus the stored rows of keys not written;
     other days are not touched.
     """
-    rows = materialize(spark, new_rows.select("row_key", "tags", "day"), "profile-upsert")
+    rows = new_rows.select("row_key", "tags", "day")
     stored = read_profile_store(spark, path)
     if stored is not None:
+        rows = materialize(spark, rows, "profile-upsert")
         same_days = stored.join(rows.select("day").distinct(), "day", "left_semi")
         kept = same_days.join(rows.select("row_key", "day"), ["row_key", "day"], "left_anti")
         rows = kept.unionByName(rows)

@@ -10,6 +10,7 @@ from bidlens.operators.tags import TagRule, row_tag_lists, tag, tag_list_text
 from bidlens.plans import identity, ingest, reports, tagging
 from bidlens.plans import sql_text
 from bidlens.plans.inputs import store_path
+from bidlens.sinks import store
 from bidlens.sinks.store import read_profile_store
 from bidlens.schema import AD_LOG_WIDTH
 from bidlens.sources.ingest import parse_log_lines, read_log_text, write_ad_log
@@ -104,3 +105,14 @@ def test_label_profiles_of_people_sum_those_of_their_devices(spark, odd):
     assert len(rows) == len(expected)
     stored = read_profile_store(spark, store_path(spark, odd, "merged_profiles_labels")).where("day = '20260309'")
     assert {r.row_key for r in stored.collect()} == set(people.values())
+
+
+def test_first_profiles_are_written_without_a_copy(spark, tmp_path, monkeypatch):
+    copies, copy = [], store.materialize
+    monkeypatch.setattr(store, "materialize", lambda *args: copies.append(args) or copy(*args))
+    path = str(tmp_path / "profiles")
+    for tags, made in (("a,1", 0), ("b,2", 1)):
+        rows = spark.createDataFrame([("k", "20260308", tags)], "row_key string, day string, tags string")
+        store.upsert_profile_days(spark, rows, path)
+        assert [r.tags for r in read_profile_store(spark, path).collect()] == [tags]
+        assert len(copies) == made
