@@ -192,3 +192,8 @@ def test_merging_profiles_moves_tags_once(spark):
     merged = unified_profiles(occurrences, people)
     assert sorted(map(tuple, merged.collect())) == [("a", "a", 0), ("a", "b", 0), ("a", "t", 3), ("c", "c", 0), ("c", "u", 1)]
     assert merged._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
+def test_preview_reads_stored_profiles(spark, sf0001):
+    files = identity.unified_profiles_preview(spark, sf0001).inputFiles()
+    assert files and all("merged-preview" in name for name in files)
