@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.functions.geo import NARROW_BOX, WIDE_BOX
+from bidlens.functions.ids import primary_user_key
 from bidlens.functions.times import request_time
 from bidlens.operators.identity import (
     changed_components,
@@ -85,15 +86,20 @@ def person_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _merged(spark: SparkSession, data_dir: str, vocabulary: str, area_box, name: str) -> DataFrame:
-    """Tag profiles merged per person, stored as ``name``.
+def _people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(spark, device_id_components(spark, data_dir), "components")
+
+
+def _merged(
+    spark: SparkSession, log: DataFrame, people: DataFrame, data_dir: str, vocabulary: str, area_box, name: str
+) -> DataFrame:
+    """Tag profiles of the rows of ``log``, merged per person of ``people`` and stored as ``name``.
 
     Rows learn their person before they become tags: a row is moved once, where
     its dozens of tags would be moved for their device and again for the person.
     """
-    people = materialize(spark, device_id_components(spark, data_dir), "components")
     occurrences = tag_occurrences(
-        bid_log(spark, data_dir),
+        log,
         list(ALL_FAMILIES) + ["business_area"],
         vocabulary,
         dictionary=dictionary(spark, data_dir),
@@ -108,32 +114,38 @@ def _merged(spark: SparkSession, data_dir: str, vocabulary: str, area_box, name:
 
 def unified_profiles_store(spark: SparkSession, data_dir: str, day: str = DEFAULT_PROFILE_DAY) -> DataFrame:
     """Code-vocabulary profiles with business areas merged per person, plus member keys at weight 0."""
-    merged = _merged(spark, data_dir, "codes", NARROW_BOX, "merged_profiles")
+    people = _people(spark, data_dir)
+    merged = _merged(spark, bid_log(spark, data_dir), people, data_dir, "codes", NARROW_BOX, "merged_profiles")
     store_profiles(spark, merged, store_path(spark, data_dir, "merged_profiles"), day, key="component")
     return merged
 
 
 def unified_profiles_labels_store(spark: SparkSession, data_dir: str, day: str = DEFAULT_PROFILE_DAY) -> DataFrame:
     """Label-vocabulary variant, with business areas from the wider box, merged per person."""
-    merged = _merged(spark, data_dir, "labels", WIDE_BOX, "merged_profiles_labels")
+    people = _people(spark, data_dir)
+    merged = _merged(spark, bid_log(spark, data_dir), people, data_dir, "labels", WIDE_BOX, "merged_profiles_labels")
     store_profiles(spark, merged, store_path(spark, data_dir, "merged_profiles_labels"), day, key="component")
     return merged
 
 
-def preview(merged: DataFrame, n: int = 20) -> DataFrame:
-    """Packed profiles of the ``n`` least components.
-
-    The components are picked first (a top-n over the distinct labels), so
-    only their tags are packed.
-    """
-    first = merged.select("component").distinct().orderBy("component").limit(n)
-    chosen = merged.join(F.broadcast(first), "component", "left_semi")
-    return pack_profiles(chosen, "component").select("component", "tags")
+def least_components(rows: DataFrame, n: int) -> DataFrame:
+    """The rows of the ``n`` least components."""
+    first = rows.select("component").distinct().orderBy("component").limit(n)
+    return rows.join(F.broadcast(first), "component", "left_semi")
 
 
 def unified_profiles_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The first 20 merged profiles by component, packed as ``tag,weight,...``."""
-    return preview(_merged(spark, data_dir, "codes", NARROW_BOX, "merged-preview"), n)
+    """The first 20 merged profiles by component, packed as ``tag,weight,...``.
+
+    People are found in the whole log; then only the rows of those shown are
+    tagged and merged.
+    """
+    shown = materialize(spark, least_components(_people(spark, data_dir), n), "previewed-people")
+    keys = shown.select(F.col("user_key").alias("_shown"))
+    log = bid_log(spark, data_dir)
+    log = log.join(keys, primary_user_key() == F.col("_shown"), "left_semi")
+    merged = _merged(spark, log, shown, data_dir, "codes", NARROW_BOX, "merged-preview")
+    return pack_profiles(merged, "component").select("component", "tags")
 
 
 # ---- expected-result SQL (DuckDB) ---------------------------------------------------------------

@@ -197,3 +197,8 @@ def test_merging_profiles_moves_tags_once(spark):
 def test_preview_reads_stored_profiles(spark, sf0001):
     files = identity.unified_profiles_preview(spark, sf0001).inputFiles()
     assert files and all("merged-preview" in name for name in files)
+
+
+def test_preview_merges_only_the_people_shown(spark, sf0001):
+    merged = spark.read.parquet(*identity.unified_profiles_preview(spark, sf0001).inputFiles())
+    assert merged.select("component").distinct().count() == 20
