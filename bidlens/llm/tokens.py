@@ -25,7 +25,9 @@ WORD_START = "▁"
 TRIE_NODES = 400_000
 # Longer words are counted without the trie, whose keys would grow with their square.
 TRIE_WORD_CHARS = 40
+LONG_WORD_BLOCK = 1 << 12
 UNKNOWN_PENALTY = 10.0
+ROOT = (0.0, 0, None)
 
 
 def load_pieces(model_file: str) -> dict[str, float]:
@@ -48,14 +50,19 @@ def load_pieces(model_file: str) -> dict[str, float]:
 
 
 class TokenTrie(dict):
-    """Token counts by word: ``trie[word]``.  Nodes are keyed by the prefix they stand for."""
+    """Token counts by word: ``trie[word]``.
+
+    Nodes are keyed by the prefix they stand for and hold its best score, its
+    token count and the node of the prefix one character shorter.
+    """
 
     def __init__(self, pieces: dict[str, float]):
         super().__init__()
-        self.pieces = pieces
         self.longest = max(map(len, pieces), default=1)
         self.unknown = min(pieces.values(), default=0.0) - UNKNOWN_PENALTY
-        self.nodes: dict[str, tuple[float, int]] = {"": (0.0, 0)}
+        # What pieces end with, so that a search backwards ends where no piece can begin; None is no piece itself.
+        self.endings = {piece[i:]: None for piece in pieces for i in range(1, len(piece))} | pieces
+        self.nodes: dict[str, tuple] = {"": ROOT}
 
     def __missing__(self, word: str) -> int:
         marked = WORD_START + word
@@ -63,38 +70,53 @@ class TokenTrie(dict):
             return self._long(marked)
         if len(self.nodes) >= TRIE_NODES:
             self.clear()
-            self.nodes = {"": (0.0, 0)}
+            self.nodes = {"": ROOT}
         nodes, shared = self.nodes, len(marked)
         while marked[:shared] not in nodes:
             shared -= 1
-        for end in range(shared + 1, len(marked) + 1):
-            nodes[marked[:end]] = self._best(marked, end, lambda start: nodes[marked[:start]])
-        count = self[word] = nodes[marked][1]
+        node = nodes[marked[:shared]]
+        for end, node in enumerate(self._grown(marked, shared, node), shared + 1):
+            nodes[marked[:end]] = node
+        count = self[word] = node[1]
         return count
 
-    def _best(self, word: str, end: int, reached: callable) -> tuple[float, int]:
-        """Best score up to ``end``, and its token count; the fewer tokens among equals."""
-        # A character outside the vocabulary is spelled in bytes, a token each.
-        size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-        score, count = reached(end - 1)
-        best, fewest = score + self.unknown * size, count + size
-        get = self.pieces.get
-        for start in range(max(0, end - self.longest), end):
-            piece = get(word[start:end])
-            if piece is not None:
-                score, count = reached(start)
-                score += piece
-                if score > best or (score == best and count < fewest):
-                    best, fewest = score, count + 1
-        return best, fewest
+    def _grown(self, word: str, end: int, node: tuple) -> Iterator[tuple]:
+        """The nodes of all prefixes of ``word`` longer than ``end``, whose node is ``node``; the fewer tokens among equals."""
+        score_of = self.endings.get
+        for end in range(end, len(word)):
+            before, start = node, end
+            piece = score_of(word[end], False)
+            if piece is None or piece is False:
+                # A character outside the vocabulary is spelled in bytes, a token each.
+                size = len(word[end].encode("utf-8", "surrogatepass"))
+                best, fewest = before[0] + self.unknown * size, before[1] + size
+            else:
+                best, fewest = before[0] + piece, before[1] + 1
+            while start and piece is not False:
+                before, start = before[2], start - 1
+                piece = score_of(word[start : end + 1], False)
+                if piece is not None and piece is not False:
+                    score = before[0] + piece
+                    if score > best or (score == best and before[1] < fewest):
+                        best, fewest = score, before[1] + 1
+            node = (best, fewest, node)
+            yield node
 
     def _long(self, word: str) -> int:
-        """The same count with only the last few prefixes in memory."""
-        width = self.longest + 1
-        ring = [(0.0, 0)] * width
-        for end in range(1, len(word) + 1):
-            ring[end % width] = self._best(word, end, lambda start: ring[start % width])
-        return ring[len(word) % width][1]
+        """The same count with a bounded number of nodes in memory."""
+        node = ROOT
+        for start in range(0, len(word), LONG_WORD_BLOCK):
+            # Pieces that end later begin at one of the last few nodes; the others are let go.
+            held, recent = min(start, self.longest), []
+            for _ in range(held):
+                recent.append(node[:2])
+                node = node[2]
+            node = (*node[:2], None)
+            for reached in reversed(recent):
+                node = (*reached, node)
+            for node in self._grown(word[start - held : start + LONG_WORD_BLOCK], held, node):
+                pass
+        return node[1]
 
 
 def count_tokens(docs: DataFrame, model_file: str | None = None) -> DataFrame:

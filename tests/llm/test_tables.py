@@ -14,7 +14,7 @@ import corpus_pipeline
 from bidlens.llm import queries
 from bidlens.llm.mixing import leaf_budgets, mix_sources
 from bidlens.llm.neighbours import nearest_neighbours
-from bidlens.llm.tokens import TRIE_WORD_CHARS, TokenTrie, count_tokens
+from bidlens.llm.tokens import LONG_WORD_BLOCK, TRIE_WORD_CHARS, TokenTrie, count_tokens
 from bidlens.llm.warc import archive_round_trip, record_summary
 
 
@@ -123,6 +123,25 @@ def test_trie_counts_match_plain_search():
     assert [trie[w] for w in words] == [plain(w) for w in words]
 
 
+def test_long_words_are_counted_as_one():
+    trie = TokenTrie({"▁": -3.0, "a": -3.0, "b": -3.0, "abc": -2.0, "c": -3.0, "cab": -2.5})
+    assert trie["abc" * LONG_WORD_BLOCK] == 1 + LONG_WORD_BLOCK
+
+
+def test_no_piece_is_looked_up_where_none_can_begin():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *key):
+            Counted.asked += 1
+            return super().get(*key)
+
+    trie = TokenTrie({"▁": -3.0, "a": -3.0, "b": -3.0, "a long piece": -9.0})
+    trie.endings = Counted(trie.endings)
+    assert trie["ab" * 15] == 31
+    assert Counted.asked <= 2 * 31
+
+
 def test_token_counts_of_odd_rows(spark):
     rows = [(1, None, 0), (2, "", 0), (3, " \t", 0), (None, "the", 0), (4, "x" * 300_000, 0), (4, "the the", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
