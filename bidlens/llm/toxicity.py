@@ -34,6 +34,8 @@ STEM_LENGTHS = (3, 4, 5, 6)
 CHAIN_WORDS = 64
 # Words tagged at a time, and word potentials remembered per worker.
 BLOCK_WORDS = 1 << 18
+# Training texts tagged at a time.
+BLOCK_TEXTS = 50
 MEMO_WORDS = 1 << 18
 
 
@@ -43,14 +45,29 @@ def spelling(word: str) -> list[str]:
     return ["=" + word, *(word[:n] for n in STEM_LENGTHS if len(word) >= n)]
 
 
+def distinct_contexts(texts: list[list[str]]) -> Counter[str]:
+    """In how many different pairs of neighbours each word stands; a text's edge counts as a neighbour."""
+    number = {"": 0}
+    for words in texts:
+        for word in words:
+            number.setdefault(word, len(number))
+    size = sum(map(len, texts)) + len(texts) + 1
+    # Numbers instead of tuples of words: a few bytes for each word of the texts.
+    line = np.fromiter((number[w] for words in texts for w in ("", *words)), np.int64, size - 1)
+    line = np.append(line, 0)
+    _, pair = np.unique(line[:-2] * len(number) + line[1:-1], return_inverse=True)
+    _, place = np.unique(pair * len(number) + line[2:], return_index=True)
+    counts = np.bincount(line[1:-1][place], minlength=len(number))
+    return Counter({word: int(n) for word, n in zip(number, counts) if word})
+
+
 def toxic_features(texts: list[list[str]], toxic: np.ndarray, odds: float = 30.0) -> set[str]:
     """Features whose use in toxic texts cannot be chance and is ``odds`` times rarer in clean ones.
 
     A feature must occur in so many contexts of toxic texts that, were it as
     common in clean ones, not one feature in twenty samples would miss them all.
     """
-    contexts = {c for words, label in zip(texts, toxic) if label for c in zip(["", *words], words, [*words[1:], ""])}
-    used = Counter(word for _, word, _ in contexts)
+    used = distinct_contexts([words for words, label in zip(texts, toxic) if label])
     calm = Counter(word for words, label in zip(texts, toxic) if not label for word in words)
     seen, clean = Counter(), Counter()
     for words, features in ((used, seen), (calm, clean)):
@@ -187,17 +204,19 @@ def fit_tagger(texts: list[str], toxic: np.ndarray, steps: int = 40, chains: int
 
     Without toxic examples nothing is toxic: all documents score near 0.
     """
-    words = [WORD.findall(t) for t in texts]
+    same: dict[str, str] = {}  # one string for all repeats of a word
+    words = [[same.setdefault(w, w) for w in WORD.findall(t)] for t in texts]
     marks = toxic_features(words, toxic) if toxic.any() else set()
     nothing = Tagger({}, -10.0, np.zeros((2, 2)), np.array([-6.0, 0.0, 0.0]))
     if not marks:
         return nothing
+    marked = {w for w in same if not marks.isdisjoint(spelling(w))}
     cut, labels = [], []
     for text, label in zip(words, toxic):
         for start in range(0, len(text), CHAIN_WORDS):
             part = text[start : start + CHAIN_WORDS]
             cut.append(part)
-            labels.append([bool(label) and not marks.isdisjoint(spelling(w)) for w in part])
+            labels.append([bool(label) and w in marked for w in part])
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(cut))
     # As many chains with a toxic word as fit in half, the rest without.
@@ -236,7 +255,9 @@ def fit_tagger(texts: list[str], toxic: np.ndarray, steps: int = 40, chains: int
     kept = {f: float(weights[n]) for f, n in number.items() if abs(weights[n]) > 0.02}
     field = Tagger(kept, bias, moves, nothing.document)
 
-    seen_by = np.array([evidence(m) for m in field.marginals(words, Potentials(kept, bias))])
+    potentials = Potentials(kept, bias)
+    blocks = (words[i : i + BLOCK_TEXTS] for i in range(0, len(words), BLOCK_TEXTS))
+    seen_by = np.array([evidence(m) for block in blocks for m in field.marginals(block, potentials)])
     document, penalty = np.zeros(3), 0.05 * np.eye(3) / len(texts)
     for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(seen_by @ document, -30, 30)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,7 +14,17 @@ from bidlens.llm import queries
 from bidlens.llm.html import ContentModel, extract_main_text, fit_content_model, main_text
 from bidlens.llm.quality import fit_ranking, quality_scores, text_measures
 from bidlens.llm.samples import labelled_sample
-from bidlens.llm.toxicity import WORD, Potentials, Tagger, chain_marginals, fit_tagger, toxic_spans, toxicity
+from bidlens.llm.toxicity import (
+    BLOCK_TEXTS,
+    WORD,
+    Potentials,
+    Tagger,
+    chain_marginals,
+    distinct_contexts,
+    fit_tagger,
+    toxic_spans,
+    toxicity,
+)
 
 DOCS = "doc_id long, text string, score string, label string"
 ODD_DOCS = [(1, None, "x", "x"), (2, "", "x", "x"), (3, " \n ", None, None), (None, "some words here", "x", "x"),
@@ -119,6 +130,30 @@ def test_toxic_spans_are_offsets_of_the_offending_words():
     assert tagger.document_score(found) > 0.5
 
 
+def test_training_texts_are_tagged_a_few_at_a_time(monkeypatch):
+    # Made-up insults for this test.
+    rng = np.random.default_rng(1)
+    plain = [f"w{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(20)]
+    texts = [" ".join([*rng.choice(plain, 20), *["grobnik"] * (i % 2), *rng.choice(plain, 20)]) for i in range(400)]
+    sizes, marginals = [], Tagger.marginals
+
+    def tagged(self, words, potentials):
+        sizes.append(len(words))
+        return marginals(self, words, potentials)
+
+    monkeypatch.setattr(Tagger, "marginals", tagged)
+    fit_tagger(texts, np.arange(400) % 2 == 1)
+    assert sum(sizes) == 400 and max(sizes) <= BLOCK_TEXTS
+
+
+def test_contexts_are_counted_once():
+    rng = np.random.default_rng(9)
+    texts = [list(rng.choice(list("abcd"), n)) for n in (0, 1, 2, 30, 200)]
+    plain = {c for words in texts for c in zip(["", *words], words, [*words[1:], ""])}
+    assert distinct_contexts(texts) == Counter(word for _, word, _ in plain)
+    assert distinct_contexts([]) == Counter()
+
+
 def test_tree_marginals_match_enumeration():
     model = ContentModel({"a": 0.7, "b": -1.1, "c": 0.2}, np.array([[0.5, -0.3], [-0.9, 1.2]]))
     # The last node is a side block: independent of its parent.
