@@ -22,6 +22,12 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("content"))
 
 
+def training_labels(labels: DataFrame, label: str) -> DataFrame:
+    """Distinct ``(doc_id, label)`` to learn from: neither held out nor null, and only the labels 0 and 1."""
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1)).distinct()
+    return known.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+
+
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
@@ -35,8 +41,7 @@ def labelled_sample(
     document with several labels counts once for each.  Of several texts with
     one id only the least counts, so copies of a document never add up.
     """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).distinct()
-    known = known.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    known = training_labels(labels, label)
     order = F.xxhash64("doc_id")
     picked = [
         # A quarter more than asked for, as some ids have no usable text.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bidlens.llm import queries
 from bidlens.llm.html import ContentModel, extract_main_text, fit_content_model, main_text
-from bidlens.llm.quality import fit_ranking, quality_scores, text_measures
+from bidlens.llm.quality import fit_labelled, fit_ranking, quality_scores, text_measures
 from bidlens.llm.samples import labelled_sample
 from bidlens.llm.toxicity import (
     BLOCK_TEXTS,
@@ -67,11 +67,11 @@ def test_ranking_prefers_the_better_text():
 
 
 def test_ranking_fits_the_preferences_of_all_pairs():
-    """The weights learned from random pairs are those of the best fit to every pair of a good and a bad text."""
+    """The weights learned are those of the best fit to every pair of a good and a bad text."""
     rng = np.random.default_rng(6)
     good = np.arange(60) < 25
     measures = rng.normal(size=(60, 3)) + good[:, None] * [0.8, -0.3, 0.0]
-    found = fit_ranking(measures, good, pairs=400_000)
+    found = fit_ranking(measures, good)
     x = (measures - measures.mean(0)) / measures.std(0)
     ahead = np.array([a - b for a in x[good] for b in x[~good]])
     weights = np.zeros(3)
@@ -81,6 +81,24 @@ def test_ranking_fits_the_preferences_of_all_pairs():
     assert np.allclose(found.weights, weights, atol=0.02)
 
 
+def test_ranking_of_spread_rows_is_that_of_rows_in_memory(spark):
+    rng = np.random.default_rng(8)
+    measures = rng.normal(size=(6000, len(text_measures(""))))
+    good = rng.random(6000) < 1 / (1 + np.exp(-measures[:, 0]))
+    rows = spark.createDataFrame([(m.tolist(), bool(g)) for m, g in zip(measures, good)], "measures array<double>, good boolean")
+    found, whole = fit_labelled(rows.repartition(5)), fit_ranking(measures, good)
+    assert np.allclose(found.weights, whole.weights, atol=1e-6)
+    assert np.isclose(found.cut, whole.cut, atol=1e-6)
+
+
+def test_long_documents_teach_quality_too(spark):
+    good = [(i, f"Sentence {i} has several different words, and ends well.\n" * 1000, 1) for i in range(20)]
+    bad = [(i, f"word{i} " * 9000, 0) for i in range(20, 40)]
+    rows = spark.createDataFrame(good + bad, "doc_id long, text string, quality int")
+    scores = {r.doc_id: r.score for r in quality_scores(rows.select("doc_id", "text"), rows.select("doc_id", "quality")).collect()}
+    assert min(scores[i] for i in range(20)) > max(scores[i] for i in range(20, 40))
+
+
 def test_copies_of_a_document_never_add_up_in_a_sample(spark):
     docs = spark.range(100_000).select(F.lit(1).cast("long").alias("doc_id"), F.lit("same").alias("text"))
     docs = docs.unionByName(spark.createDataFrame([(1, "another"), (2, "b"), (4, "c")], "doc_id long, text string"))
