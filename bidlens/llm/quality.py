@@ -177,9 +177,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, score)`` for every row of ``docs``: 0 to 1, higher is better.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); the model is
-    fitted on all of them but the held-out ones.  Of several texts with one id
-    only one counts there, so copies never add up.  Null and empty texts are
-    scored like any other, repeated rows alike; other columns are ignored.
+    fitted on all of them but the held-out ones and those without a text.  Of
+    several texts with one id only one counts there, so copies never add up.
+    Null and empty texts are scored like any other, repeated rows alike; other
+    columns are ignored.
     """
 
     @F.pandas_udf("array<double>")
@@ -187,9 +188,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return pd.Series([text_measures(t) for t in texts], dtype=object)
 
     spark = docs.sparkSession
-    measured = spread(docs.select("doc_id", "text")).select("doc_id", measure("text").alias("measures"))
+    filled = (F.length("text") > 0).alias("filled")
+    measured = spread(docs.select("doc_id", "text")).select("doc_id", filled, measure("text").alias("measures"))
     measured = materialize(spark, measured, "text-measures")
-    labelled = measured.join(training_labels(labels, "quality"), "doc_id")
+    labelled = measured.where("filled").join(training_labels(labels, "quality"), "doc_id")
     labelled = labelled.groupBy("doc_id", "label").agg(F.min("measures").alias("measures"))
     labelled = labelled.select("measures", (F.col("label") == 1).alias("good"))
     ranking = fit_labelled(materialize(spark, labelled, "labelled-measures"))
